@@ -24,7 +24,6 @@ from custlake.session import path_exists, scratch_dir, use_utc
 from custlake.sources.tables import BY_TABLE, RUN_COLUMNS, read_lake
 from custlake.streaming import state
 
-RUN_ORDER = F.struct("ingestion_date", "run_id")
 
 
 def _lake_for(spark: SparkSession, tables_dir: str, work: str) -> str:
@@ -237,7 +236,7 @@ def streaming_unified_customers(spark: SparkSession, tables_dir: str, work_dir:
     def process(batch: DataFrame, batch_id: int) -> None:
         runs = sorted({(r[0], r[1]) for r in batch.select(*RUN_COLUMNS).collect()})
         done = state.read_before(spark, work, "published", batch_id, "ingestion_date string, run_id string")
-        last = done.agg(F.max(RUN_ORDER).alias("m")).first()["m"]
+        last = done.agg(F.max(F.struct(*RUN_COLUMNS)).alias("m")).first()["m"]
         for d, r in runs:
             if last is not None and (d, r) <= (last[0], last[1]):
                 continue

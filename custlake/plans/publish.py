@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.operators import snapshots, unify
-from custlake.plans.lake import default_lake
 from custlake.plans.unify import UNIFIED_CUSTOMERS_SQL, aligned_inputs
-from custlake.session import use_utc
+from custlake.session import scratch_dir, use_utc
+from custlake.sources.tables import read_raw
 
 CURATED_TABLE = "clientes_unificados"
 CURATED_COLUMNS = [
@@ -73,9 +73,13 @@ def publish(spark: SparkSession, rows: DataFrame, lake: str) -> DataFrame:
 
 
 def curated_publish(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
-    """Build the unified table of the newest aligned run with lineage and publish it."""
+    """Build the unified table of the newest aligned run with lineage and publish it.
+
+    ``lake`` defaults to a new lake folder under the checkpoint root; pass the
+    same lake again to replace its publication.
+    """
     _, rows = build_curated(spark, tables_dir)
-    return publish(spark, rows, lake or default_lake(spark))
+    return publish(spark, rows, lake or scratch_dir(spark, "lake"))
 
 
 def table_preview(spark: SparkSession, tables_dir: str, n: int = 10, lake: str | None = None) -> DataFrame:
@@ -131,7 +135,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, lake: str) -> Data
     kept = (
         old.join(changed, old.id_cliente == changed.customer_id, "left_anti")
         .join(nc.select(F.col("customer_id").alias("id_cliente")), "id_cliente", "left_semi")
-        .select(*unify_columns())
+        .select(*CURATED_COLUMNS[:7])
     )
     final = with_lineage(kept.unionByName(recomputed), new_run).select(*CURATED_COLUMNS).checkpoint()
     same_month = prev_run.ingestion_date[:7] == new_run.ingestion_date[:7]
@@ -142,28 +146,15 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, lake: str) -> Data
     return read_curated(spark)
 
 
-def unify_columns() -> list[str]:
-    return CURATED_COLUMNS[:7]
-
-
 def incremental_curated_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Publish the run before the newest, then refresh it incrementally to the newest run."""
-    from custlake.session import scratch_dir
-
     lake = lake or scratch_dir(spark, "lake")
-    customers = read_raw_customers(spark, tables_dir)
-    prev = snapshots.previous_run(customers)
+    prev = snapshots.previous_run(read_raw(spark, tables_dir, "finance_customers"))
     _, rows = build_curated(spark, tables_dir, prev)
     publish(spark, rows, lake)
     return incremental_refresh(spark, tables_dir, lake)
 
 
-def read_raw_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from custlake.sources.tables import read_raw
-
-    return read_raw(spark, tables_dir, "finance_customers")
-
-
 def _curated_sql() -> str:
     from custlake.operators.snapshots import DUCK_NEWEST
 

@@ -128,9 +128,8 @@ def order_links(tickets: DataFrame, orders: DataFrame) -> DataFrame:
 KNOWN_FIELDS = ("ticket_id", "customer_id", "related", "status", "created_at", "updated_at", "events")
 
 
-def document_flatten(tickets: DataFrame) -> DataFrame:
-    """Fixed columns from each stored document, events as JSON text, other keys listed."""
-    doc = F.col("document_json")
+def flattened_columns(doc: F.Column) -> list[F.Column]:
+    """Fixed columns of a stored document: top-level fields as text, events as JSON text."""
 
     def field(name):
         return F.get_json_object(doc, f"$.{name}")
@@ -144,7 +143,7 @@ def document_flatten(tickets: DataFrame) -> DataFrame:
     )
     order_id = field("related.order_id")
     keys = F.json_object_keys(doc)
-    return tickets.select(
+    return [
         field("ticket_id").alias("ticket_id"),
         field("customer_id").alias("customer_id"),
         F.when(order_id.rlike(r"^-?\d+$"), order_id.try_cast("bigint")).alias("order_id"),
@@ -154,4 +153,9 @@ def document_flatten(tickets: DataFrame) -> DataFrame:
         events.alias("events"),
         F.coalesce(F.array_sort(F.filter(keys, lambda k: ~k.isin(*KNOWN_FIELDS))),
                    F.array().cast("array<string>")).alias("extra_fields"),
-    )
+    ]
+
+
+def document_flatten(tickets: DataFrame) -> DataFrame:
+    """Fixed columns from each stored document, events as JSON text, other keys listed."""
+    return tickets.select(*flattened_columns(F.col("document_json")))

@@ -81,52 +81,86 @@ class MissingColumnsError(ValueError):
 
 def require_columns(df: DataFrame, columns, name: str) -> DataFrame:
     """Fail naming the dataset, the missing columns and those present."""
-    present = df.columns
-    missing = [c for c in columns if c not in present]
-    if missing:
-        raise MissingColumnsError(
-            f"dataset {name}: missing columns {missing}; present columns {present}"
-        )
+    _require(df.columns, columns, name)
     return df
 
 
 def with_declared_types(df: DataFrame, schema: T.StructType, name: str,
-                        required=None, run_columns: bool = True) -> DataFrame:
+                        required=None, run_columns: bool = True,
+                        present: T.StructType | None = None) -> DataFrame:
     """Select the declared columns with their declared types.
 
     ``required`` columns must exist (default: all declared ones); optional
     declared columns that are absent come back as typed nulls, so a load that
-    omits a column can still be typed and defaulted downstream.
+    omits a column can still be typed and defaulted downstream.  ``present``
+    is the input's schema when already known (it saves an analysis round trip).
     """
+    have = {f.name: f.dataType for f in (present or df.schema).fields}
     wanted = [f.name for f in schema.fields]
-    require_columns(df, wanted if required is None else required, name)
+    _require(list(have), wanted if required is None else required, name)
     cols = []
     for f in schema.fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
+        if f.name not in have:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif have[f.name] == f.dataType:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
     if run_columns:
-        require_columns(df, RUN_COLUMNS, name)
-        cols += [F.col(c).cast("string").alias(c) for c in RUN_COLUMNS]
+        _require(list(have), RUN_COLUMNS, name)
+        cols += [F.col(c) if have[c] == T.StringType() else F.col(c).cast("string").alias(c)
+                 for c in RUN_COLUMNS]
     return df.select(*cols)
 
 
+def _require(present: list[str], columns, name: str) -> None:
+    missing = [c for c in columns if c not in present]
+    if missing:
+        raise MissingColumnsError(
+            f"dataset {name}: missing columns {missing}; present columns {present}"
+        )
+
+
 def table_path(tables_dir: str, table: str) -> str:
     """Where a table of a tables folder lives: ``{dir}/{table}.parquet``."""
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
+# Footer schemas of immutable table files, keyed by (path, modification time, length).
+_FOOTERS: dict[tuple, T.StructType] = {}
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple | None:
+    """(path, modification time, length) of a single file, or None for folders."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(jpath)
+    if not status.isFile():
+        return None
+    return (str(status.getPath()), int(status.getModificationTime()), int(status.getLen()))
+
+
 def read_raw(spark: SparkSession, tables_dir: str, table: str,
              required=None) -> DataFrame:
     """Read one raw dataset (all runs) with its declared schema.
 
-    Only the Parquet footer is consulted to check the columns; the data is read
-    lazily, so later projections and run filters reach the scan.
+    Only the Parquet footer is consulted to check the columns (and remembered
+    for an unchanged file); the data is read lazily, so later projections and
+    run filters reach the scan.
     """
     ds = BY_TABLE[table]
-    df = spark.read.parquet(table_path(tables_dir, table))
-    return with_declared_types(df, ds.schema, table, required=required)
+    path = table_path(tables_dir, table)
+    stamp = file_stamp(spark, path)
+    footer = _FOOTERS.get(stamp) if stamp else None
+    if footer is None:
+        footer = spark.read.parquet(path).schema
+        if stamp:
+            _FOOTERS[stamp] = footer
+    df = spark.read.schema(footer).parquet(path)
+    out = with_declared_types(df, ds.schema, table, required=required, present=footer)
+    out._source_stamp = stamp
+    return out
 
 
 def read_lake(spark: SparkSession, lake_root: str, table: str) -> DataFrame:

@@ -33,7 +33,7 @@ def latest_event_time(events: Column) -> Column:
 
 
 def duck_events(expr: str) -> str:
-    """DuckDB form of :func:`parse_events`, for the reference SQL."""
+    """DuckDB form of :func:`parse_events`, for the DuckDB SQL the tests use."""
     typ = "'[{\"ts\":\"VARCHAR\",\"type\":\"VARCHAR\",\"by\":\"VARCHAR\",\"text\":\"VARCHAR\"}]'"
     obj = "'{\"ts\":\"VARCHAR\",\"type\":\"VARCHAR\",\"by\":\"VARCHAR\",\"text\":\"VARCHAR\"}'"
     return (

@@ -73,7 +73,7 @@ def seconds_between(later, earlier) -> Column:
 def duck_time(expr: str) -> str:
     """The same parse written for DuckDB, returning a UTC ``TIMESTAMP``.
 
-    Used by the reference SQL that tests compare the Spark jobs with.
+    Used by the DuckDB SQL that tests compare the Spark jobs with.
     """
     zone = (
         f"CASE WHEN regexp_matches({expr}, 'Z$') THEN regexp_replace({expr}, 'Z$', '+00:00') "

@@ -252,7 +252,7 @@ def streaming_unified_customers(spark: SparkSession, tables_dir: str, work_dir:
     return publish.read_curated(spark)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL of the final results
 
 _EV = duck_events("events_json")
 

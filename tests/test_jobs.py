@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: sketches against exact counts, lake writes, catalog, exports."""
+"""Jobs without DuckDB SQL: sketches against exact counts, lake writes, catalog, exports."""
 
 from __future__ import annotations
 

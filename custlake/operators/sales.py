@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from custlake.functions.times import parse_local_time, seconds_between
 from custlake.operators.sequence import number_rows, previous_in_group
 from custlake.operators.unify import MONEY, exact_sum
+from custlake.session import checkpoint_root
 
 CANCELED = "CANCELED"
 
@@ -105,6 +106,7 @@ def recency_frequency(orders: DataFrame) -> DataFrame:
     Each score needs a global rank; :func:`number_rows` computes it with a
     range partitioning, never a single-partition window.
     """
+    checkpoint_root(orders.sparkSession)
     per = (
         orders.where(F.col("customer_id").isNotNull() & ~is_cancelled())
         .groupBy("customer_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from custlake.functions.events import duck_events
 from custlake.functions.times import duck_time
 from custlake.operators import snapshots, unify
-from custlake.session import use_utc
+from custlake.session import checkpoint_root, use_utc
 from custlake.sources.tables import read_raw
 
 # Columns each dataset must have for the unified view.
@@ -38,6 +38,7 @@ def aligned_inputs(spark: SparkSession, tables_dir: str, run: snapshots.Run | No
     Fails with :class:`~custlake.operators.snapshots.RunAlignmentError` when the
     three newest runs differ, and names dataset and columns when one is missing.
     """
+    checkpoint_root(spark)
     tables = {name: read_raw(spark, tables_dir, name, cols) for name, cols in REQUIRED.items()}
     if run is None:
         run = snapshots.aligned_run(tables)

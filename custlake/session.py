@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -48,6 +48,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once to a new scratch folder and read it back.
+
+    This cuts the lineage: later steps read files that every executor can
+    reach, so a lost executor repeats reads instead of the work before them.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local folder can be inspected with ``os``."""
     if path.startswith("file:"):
@@ -81,5 +92,6 @@ __all__ = [
     "local_path",
     "path_exists",
     "scratch_dir",
+    "stored",
     "use_utc",
 ]

@@ -25,7 +25,7 @@ from custlake.llm.common import small_batches
 from custlake.llm.tokens import SPLIT, read_ranks
 
 # Entries that a worker keeps of each kind; then it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class PrefixEncoder:

@@ -93,8 +93,9 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
                        F.col("gone").alias("__gone"))
     lines = F.col("__lines")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__gone"))
+    # The lists grow with the corpus, so they are never sent whole to every executor.
     joined = docs.withColumn("__hash", F.xxhash64(text)).join(
-        gone, (F.col("__hash") == F.col("__digest")) & docs[key].eqNullSafe(F.col("__doc")), "left")
+        gone.hint("merge"), (F.col("__hash") == F.col("__digest")) & docs[key].eqNullSafe(F.col("__doc")), "left")
     return (
         joined.withColumn("__lines", F.when(F.col("__gone").isNotNull(), F.split(text, "\n")))
         .withColumn(text, F.when(lines.isNull(), F.col(text)).otherwise(

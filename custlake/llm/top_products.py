@@ -21,32 +21,40 @@ class SortedLists:
 
     def __init__(self, points: np.ndarray):
         self.points = points
-        up = np.argsort(points, axis=0, kind="stable")
-        self.orders = up, up[::-1]
-        self.values = tuple(np.take_along_axis(points, o, axis=0) for o in self.orders)
+        self.stopped = 8
+        up = np.argsort(points.T, axis=1, kind="stable")
+        values = np.take_along_axis(points.T, up, axis=1)
+        self.orders = up, np.ascontiguousarray(up[:, ::-1])
+        self.values = values, np.ascontiguousarray(values[:, ::-1])
 
     def best(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows that hold the ``k`` highest scores, with all ties."""
         rows, used = len(self.points), np.flatnonzero(query)
         if k >= rows or not len(used):
             return np.arange(rows)
-        sides = [(side, used[(query[used] > 0) == bool(side)]) for side in (0, 1)]
-        known, unread = np.zeros(rows), np.ones((rows, len(query)), np.float32)
-        worst = np.where(query > 0, self.values[0][0], self.values[1][0]) * query
-        at, stretch = 0, max(1, rows // 8)
-        while True:
-            end, nearest = min(rows, at + stretch * (1 + (at == 0))), np.zeros(len(query))
-            for side, lists in sides:
-                places = self.orders[side][at:end, lists]
-                gained = self.values[side][at:end, lists] * query[lists]
-                known += np.bincount(places.ravel(), gained.ravel(), rows)
-                unread[places, lists] = 0
-                nearest[lists] = gained[-1]
-            at = end
-            lower, upper = known + unread @ worst, known + unread @ nearest
-            left = np.flatnonzero(upper >= np.partition(lower, rows - k)[rows - k])
-            if at == rows or len(left) <= max(k, rows // 16):
-                return left
+        rising = query[used] > 0
+        places = [self.orders[0][used[~rising]], self.orders[1][used[rising]]]
+        gains = [self.values[0][used[~rising]] * query[used[~rising], None],
+                 self.values[1][used[rising]] * query[used[rising], None]]
+
+        def bound(end: int, unread: int) -> np.ndarray:
+            """Scores from what is read, with each list's value at ``unread`` for the rest."""
+            total = np.zeros(rows)
+            for place, gain in zip(places, gains):
+                rest = gain[:, unread]
+                total += rest.sum() + np.bincount(
+                    place[:, :end].ravel(), (gain[:, :end] - rest[:, None]).ravel(), rows)
+            return total
+
+        # Queries stop at like depths, so the first look is where the last one stopped.
+        for sixteenths in range(self.stopped, 17):
+            end = max(1, rows * sixteenths // 16)
+            lower = bound(end, -1)
+            left = np.flatnonzero(bound(end, end - 1) >= np.partition(lower, rows - k)[rows - k])
+            if len(left) <= max(k, rows // 4):
+                break
+        self.stopped = max(1, sixteenths - (len(left) < rows // 10))
+        return left
 
 
 def search_block(k: int):

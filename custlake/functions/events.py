@@ -20,7 +20,10 @@ EVENTS = T.ArrayType(EVENT)
 def parse_events(c) -> Column:
     """``array<struct<ts,type,by,text>>``, never null; empty when there are no events."""
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(c, EVENTS)
+    strict = {"allowSingleQuotes": "false"}
+    # The parser ignores what follows the first value; inside an object, it has to be read.
+    whole = F.from_json(F.concat(F.lit('{"events":'), c, F.lit(',"end":1}')), "end int", strict)
+    parsed = F.when(whole["end"] == 1, F.from_json(c, EVENTS, strict))
     return F.coalesce(F.filter(parsed, lambda e: e.isNotNull()), F.array().cast(EVENTS))
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted time text: date, 'T', time, optional fraction, optional zone.
-ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 # Run ids are the run's UTC start as yyyyMMdd'T'HHmmss'Z'.
 RUN_ID_PATTERN = "yyyyMMdd'T'HHmmss'Z'"
 

@@ -10,21 +10,15 @@ partition, and fix up partition boundaries with a few values per partition:
 * :func:`running_sum` - a per-key running total of an exact cent amount;
 * :func:`previous_in_group` - per key, columns of the previous row.
 
-The per-partition boundary summaries (one small row per partition) are
-collected to the driver; their size depends on the partition count, never on
-the data.  The range-partitioned input is checkpointed once so that the
+Only for a global numbering are the partitions' row counts collected.  The range-partitioned input is checkpointed once so that the
 summary pass and the final pass see identical partitions, even after executor
 loss.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from custlake.session import checkpoint_root
 
@@ -73,68 +67,38 @@ def number_rows(df: DataFrame, order_cols: list[str], out_col: str, start: int =
     return out.drop(_PID, "__pos", "__offset")
 
 
+def _in_order(cols: list[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in cols]
+
+
+def _with_earlier(ranged: DataFrame, key: str, summary: Column, carried) -> DataFrame:
+    """Add ``__earlier``: what ``carried`` makes of a key's summaries in earlier partitions.
+
+    A key has one summary for each partition that it reaches into, so the window
+    over them stays small for any key.
+    """
+    parts = ranged.groupBy(_PID, key).agg(summary.alias("__part"))
+    earlier = parts.withColumn("__earlier", carried(Window.partitionBy(key).orderBy(_PID))) \
+        .where(F.col("__earlier").isNotNull()) \
+        .select(F.col(_PID).alias("__at"), F.col(key).alias("__key"), "__earlier")
+    same = (ranged[_PID] == earlier["__at"]) & ranged[key].eqNullSafe(earlier["__key"])
+    return ranged.join(earlier, same, "left").drop("__at", "__key")
+
+
 def running_sum(df: DataFrame, key: str, order_cols: list[str], cents_col: str,
                 out_col: str, partitions: int | None = None) -> DataFrame:
     """Per ``key``, the running sum of integer ``cents_col`` in ``order_cols`` order.
 
     ``out_col`` is a long (cents); rows keep all their columns.
     """
-    sort_cols = [key] + order_cols
-    ranged = _ranged(df, sort_cols, partitions)
-    schema = ranged.schema
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b[[_PID, key, cents_col]] for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        last_key = part[key].iloc[-1]
-        tail = part[part[key] == last_key] if last_key is not None else part[part[key].isna()]
-        yield pd.DataFrame({
-            _PID: [int(part[_PID].iloc[0])],
-            "first_key": [part[key].iloc[0]],
-            "last_key": [last_key],
-            "last_sum": [int(tail[cents_col].fillna(0).sum())],
-            "single": [bool((part[key] == last_key).all()) if last_key is not None
-                       else bool(part[key].isna().all())],
-        })
-
-    stat_schema = T.StructType([
-        T.StructField(_PID, T.IntegerType()),
-        T.StructField("first_key", schema[key].dataType),
-        T.StructField("last_key", schema[key].dataType),
-        T.StructField("last_sum", T.LongType()),
-        T.StructField("single", T.BooleanType()),
-    ])
-    stats = sorted(ranged.mapInPandas(summarize, stat_schema).collect(), key=lambda r: r[0])
-    # carry[pid] = amount of the partition's first key accumulated in earlier partitions.
-    carry: dict[int, int] = {}
-    run_key, run_sum, have = None, 0, False
-    for s in stats:
-        carry[s[_PID]] = run_sum if have and s["first_key"] == run_key else 0
-        if s["single"] and have and s["first_key"] == run_key:
-            run_sum = run_sum + s["last_sum"]
-        else:
-            run_sum = s["last_sum"]
-        run_key, have = s["last_key"], True
-    out_schema = T.StructType(schema.fields + [T.StructField(out_col, T.LongType())])
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        c = carry.get(int(part[_PID].iloc[0]), 0)
-        keys = part[key]
-        sums = part[cents_col].fillna(0).astype("int64").groupby(
-            keys, sort=False, dropna=False).cumsum()
-        first = keys.iloc[0]
-        is_first = keys.isna() if first is None else keys.eq(first)
-        sums = sums.where(~is_first, sums + c)
-        part[out_col] = sums.astype("int64")
-        yield part
-
-    return ranged.mapInPandas(accumulate, out_schema).drop(_PID)
+    ranged = _ranged(df, [key] + order_cols, partitions)
+    cents = F.coalesce(F.col(cents_col), F.lit(0))
+    so_far = Window.partitionBy(_PID, key).orderBy(*_in_order(order_cols)) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = _with_earlier(ranged, key, F.sum(cents), lambda parts: F.sum("__part").over(
+        parts.rowsBetween(Window.unboundedPreceding, -1)))
+    return joined.withColumn(
+        out_col, F.sum(cents).over(so_far) + F.coalesce("__earlier", F.lit(0))).drop(_PID, "__earlier")
 
 
 def previous_in_group(df: DataFrame, key: str, order_cols: list[str], carry_cols: list[str],
@@ -143,48 +107,10 @@ def previous_in_group(df: DataFrame, key: str, order_cols: list[str], carry_cols
 
     The first row of each key gets nulls.
     """
-    sort_cols = [key] + order_cols
-    ranged = _ranged(df, sort_cols, partitions)
-    schema = ranged.schema
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b[[_PID, key] + carry_cols] for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        last = part.iloc[[-1]].copy()
-        last["first_key"] = part[key].iloc[0]
-        yield last.rename(columns={key: "last_key"})
-
-    stat_schema = T.StructType(
-        [T.StructField(_PID, T.IntegerType()), T.StructField("last_key", schema[key].dataType)]
-        + [T.StructField(c, schema[c].dataType) for c in carry_cols]
-        + [T.StructField("first_key", schema[key].dataType)]
-    )
-    stats = sorted(ranged.mapInPandas(summarize, stat_schema).collect(), key=lambda r: r[0])
-    prev_last: dict[int, tuple] = {}
-    before = None
-    for s in stats:
-        if before is not None and before["last_key"] == s["first_key"]:
-            prev_last[s[_PID]] = tuple(before[c] for c in carry_cols)
-        before = s
-    out_schema = T.StructType(
-        schema.fields + [T.StructField(prefix + c, schema[c].dataType) for c in carry_cols]
-    )
-
-    def shift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        pid = int(part[_PID].iloc[0])
-        same = part[key].eq(part[key].shift(1))
-        for c in carry_cols:
-            shifted = part[c].shift(1).astype(object)
-            part[prefix + c] = shifted.where(same, None)
-        if pid in prev_last:
-            for c, v in zip(carry_cols, prev_last[pid]):
-                part.at[0, prefix + c] = v
-        yield part
-
-    return ranged.mapInPandas(shift, out_schema).drop(_PID)
+    ranged = _ranged(df, [key] + order_cols, partitions)
+    rows = Window.partitionBy(_PID, key).orderBy(*_in_order(order_cols))
+    last = F.max(F.struct(F.struct(*order_cols), F.struct(*carry_cols).alias("row")))["row"]
+    joined = _with_earlier(ranged, key, last, lambda parts: F.lag("__part").over(parts))
+    return joined.withColumn(
+        "__previous", F.coalesce(F.lag(F.struct(*carry_cols)).over(rows), "__earlier")
+    ).select(*df.columns, *[F.col(f"__previous.{c}").alias(prefix + c) for c in carry_cols])

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from custlake.functions.search import InvalidSearchTerm, clean_term, name_matches
 from custlake.functions.times import millis_text
 from custlake.operators.ledger import CREDIT, DEBIT
-from custlake.operators.unify import MONEY, exact_sum
+from custlake.operators.unify import MONEY, Contribution, exact_sum, widen
 
 TOP_K = 50
 SEARCH_COLUMNS = ["id_cliente", "nome", "total_pedidos", "valor_total", "qtde_chamados", "ultima_interacao"]
@@ -101,15 +101,10 @@ def json_record(columns: list[str], numeric: set[str]) -> F.Column:
 
 def with_ledger(unified: DataFrame, ledger: DataFrame) -> DataFrame:
     """Unified rows plus ledger entry count and exact balance per customer."""
-    amt = F.col("amount").cast(MONEY)
-    per = ledger.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("ledger_entries"),
-        F.coalesce(F.sum(F.when(F.col("entry_type") == CREDIT, amt)), F.lit(0).cast(MONEY)).alias("c"),
-        F.coalesce(F.sum(F.when(F.col("entry_type") == DEBIT, amt)), F.lit(0).cast(MONEY)).alias("d"),
-    )
-    j = unified.join(per, unified.id_cliente == per.customer_id, "left")
-    return j.select(
-        *unified.columns,
-        F.coalesce(F.col("ledger_entries"), F.lit(0)).cast("bigint").alias("ledger_entries"),
-        F.coalesce((F.col("c") - F.col("d")).cast("double"), F.lit(0.0)).alias("ledger_balance"),
-    )
+    amount = F.col("amount").cast(MONEY)
+    signed = F.when(F.col("entry_type") == CREDIT, amount).when(F.col("entry_type") == DEBIT, -amount)
+    figures = ledger.groupBy(F.col("customer_id").alias("id_cliente")).agg(
+        F.count(F.lit(1)).alias("ledger_entries"), F.sum(signed).cast("double").alias("ledger_balance"))
+    wide = widen(unified, "id_cliente", [
+        Contribution(figures, {"ledger_entries": 0, "ledger_balance": 0.0})])
+    return wide.select(*unified.columns, "ledger_entries", "ledger_balance")

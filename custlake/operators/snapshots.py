@@ -42,25 +42,10 @@ def list_runs(df: DataFrame) -> list[Run]:
     return sorted(Run(r[0], r[1]) for r in rows)
 
 
-# Newest runs of immutable table files, keyed by the file's stamp (see read_raw).
-_NEWEST: dict[tuple, Run | None] = {}
-
-
 def newest_run(df: DataFrame) -> Run | None:
-    """The table's newest run, as two whole-table maxima, the second within the first.
-
-    For a DataFrame read straight from an unchanged file the answer is
-    remembered, so repeated jobs over one snapshot file skip this scan.
-    """
-    stamp = getattr(df, "_source_stamp", None)
-    if stamp is not None and stamp in _NEWEST:
-        return _NEWEST[stamp]
-    row = df.agg(F.max(F.struct(*RUN_COLUMNS)).alias("m")).first()
-    m = row["m"] if row else None
-    run = None if m is None else Run(m[0], m[1])
-    if stamp is not None:
-        _NEWEST[stamp] = run
-    return run
+    """The table's newest run, from its run columns alone."""
+    newest = df.agg(F.max(F.struct(*RUN_COLUMNS))).first()[0]
+    return None if newest is None else Run(*newest)
 
 
 def previous_run(df: DataFrame) -> Run | None:

@@ -138,8 +138,8 @@ def flattened_columns(doc: F.Column) -> list[F.Column]:
     variant_events = F.try_variant_get(F.try_parse_json(doc), "$.events", "variant")
     events = (
         F.when(raw_events.isNull(), F.lit("[]"))
-        .when(raw_events.startswith("[") | raw_events.startswith("{"), raw_events)
-        .otherwise(F.to_json(variant_events))
+        .when(F.schema_of_variant(variant_events) == "STRING", F.to_json(variant_events))
+        .otherwise(raw_events)
     )
     order_id = field("related.order_id")
     keys = F.json_object_keys(doc)

@@ -13,13 +13,14 @@ touched, and an existing run folder is never overwritten.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.operators import snapshots
-from custlake.session import checkpoint_root, list_dirs, path_exists, scratch_dir, use_utc
+from custlake.session import list_dirs, path_exists, scratch_dir, use_utc
 from custlake.sources.tables import BY_TABLE, DATASETS, RUN_COLUMNS, read_raw
 from custlake.operators.snapshots import Run
 
@@ -33,11 +34,6 @@ class RunExistsError(FileExistsError):
     """The run being ingested already has a folder in the lake."""
 
 
-def default_lake(spark: SparkSession) -> str:
-    """The session's lake root: ``lake/`` under the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/lake"
-
-
 def run_of_instant(instant: str) -> Run:
     """Date and run id of a run, both from one UTC instant such as ``2026-06-02T03:00:00Z``."""
     ts = datetime.fromisoformat(instant.replace("Z", "+00:00")).astimezone(timezone.utc)
@@ -65,9 +61,9 @@ def write_dataset(spark: SparkSession, lake: str, table: str, run: Run, df: Data
     """
     ds = BY_TABLE[table]
     obs = Observation(f"rows_{ds.source}_{ds.entity}")
-    out = df.select(*ds.data_columns).observe(obs, F.count(F.lit(1)).alias("rows"))
-    # Sorted within each task by the dataset key so Parquet min/max statistics stay selective.
-    out.sortWithinPartitions(ds.key).write.mode("errorifexists").parquet(f"{lake}/{dataset_key(table, run)}")
+    out = df.drop(*RUN_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
+    # Each task keeps the source's order, which also makes Parquet's min/max statistics selective.
+    out.sortWithinPartitions(ds.order).write.mode("errorifexists").parquet(f"{lake}/{dataset_key(table, run)}")
     return int(obs.get["rows"])
 
 
@@ -114,7 +110,8 @@ def current_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     """The current state of each source: the newest run of each raw table, run columns dropped."""
     use_utc(spark)
     return {
-        d.table: snapshots.drop_run_columns(snapshots.latest(read_raw(spark, tables_dir, d.table)))
+        d.table: snapshots.drop_run_columns(
+            snapshots.latest(read_raw(spark, tables_dir, d.table, every_column=True)))
         for d in DATASETS
     }
 
@@ -127,7 +124,7 @@ def layout_lake(spark: SparkSession, tables_dir: str, lake: str, with_manifests:
     use_utc(spark)
     counts: dict[Run, list[tuple]] = {}
     for d in DATASETS:
-        df = read_raw(spark, tables_dir, d.table)
+        df = read_raw(spark, tables_dir, d.table, every_column=True)
         df.write.mode("errorifexists").partitionBy(*RUN_COLUMNS).parquet(dataset_root(lake, d.table))
         if with_manifests:
             for r in df.groupBy(*RUN_COLUMNS).count().collect():
@@ -138,6 +135,27 @@ def layout_lake(spark: SparkSession, tables_dir: str, lake: str, with_manifests:
     return lake
 
 
+def land_runs(spark: SparkSession, tables_dir: str, lake: str, tables: list[str]) -> Iterator[Run]:
+    """Land the runs of some raw tables that ``lake`` does not hold yet, oldest first.
+
+    Each run is given to the caller once it is complete, before the next one is
+    begun.  A dataset that an interrupted call had finished is not written again.
+    """
+    use_utc(spark)
+    raw = {t: read_raw(spark, tables_dir, t, every_column=True) for t in tables}
+    for run in sorted({run for df in raw.values() for run in snapshots.list_runs(df)}):
+        if path_exists(spark, manifest_dir(lake, run)):
+            continue
+        entries = []
+        for t, df in raw.items():
+            folder, rows = dataset_key(t, run), snapshots.at_run(df, run).drop(*RUN_COLUMNS)
+            if not path_exists(spark, f"{lake}/{folder}_SUCCESS"):
+                rows.write.mode("append").parquet(f"{lake}/{folder}")
+            entries.append((BY_TABLE[t].source, BY_TABLE[t].entity, rows.count(), folder))
+        write_manifest(spark, lake, run, entries)
+        yield run
+
+
 def run_status(spark: SparkSession, lake: str) -> DataFrame:
     """Every run with a folder in the lake: datasets present, committed, and selected.
 

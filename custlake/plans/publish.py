@@ -34,10 +34,10 @@ def curated_path(lake: str) -> str:
 
 def with_lineage(df: DataFrame, run: snapshots.Run) -> DataFrame:
     """Stamp every row with the run read: year and month of its date, date and id as text."""
-    year, month = int(run.ingestion_date[:4]), int(run.ingestion_date[5:7])
+    day = F.to_date(F.lit(run.ingestion_date))
     return df.withColumns({
-        "ano": F.lit(year).cast("int"),
-        "mes": F.lit(month).cast("int"),
+        "ano": F.year(day),
+        "mes": F.month(day),
         "ingestion_date": F.lit(run.ingestion_date),
         "run_id": F.lit(run.run_id),
     })
@@ -54,8 +54,9 @@ def register_curated(spark: SparkSession, lake: str) -> None:
     spark.catalog.recoverPartitions(CURATED_TABLE)
 
 
-def read_curated(spark: SparkSession) -> DataFrame:
-    return spark.table(CURATED_TABLE).select(*CURATED_COLUMNS)
+def read_curated(spark: SparkSession, lake: str) -> DataFrame:
+    """The curated table as last published to ``lake``, whatever the catalog points to."""
+    return spark.read.schema(_CURATED_DDL).parquet(curated_path(lake)).select(*CURATED_COLUMNS)
 
 
 def build_curated(spark: SparkSession, tables_dir: str, run: snapshots.Run | None = None):
@@ -69,7 +70,7 @@ def publish(spark: SparkSession, rows: DataFrame, lake: str) -> DataFrame:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("ano", "mes").parquet(curated_path(lake)))
     register_curated(spark, lake)
-    return read_curated(spark)
+    return read_curated(spark, lake)
 
 
 def curated_publish(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
@@ -86,8 +87,7 @@ def table_preview(spark: SparkSession, tables_dir: str, n: int = 10, lake: str |
     """The first ``n`` rows of the published curated table, ordered by id."""
     if n <= 0:
         raise ValueError("n must be positive")
-    curated_publish(spark, tables_dir, lake)
-    return read_curated(spark).orderBy(F.col("id_cliente").asc_nulls_first()).limit(n)
+    return curated_publish(spark, tables_dir, lake).orderBy(F.col("id_cliente").asc_nulls_first()).limit(n)
 
 
 def _changed_customers(prev: tuple, new: tuple) -> DataFrame:
@@ -122,7 +122,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, lake: str) -> Data
     table is replaced so the old month disappears.
     """
     use_utc(spark)
-    old = read_curated(spark)
+    old = read_curated(spark, lake)
     prev_run = snapshots.Run(*old.select("ingestion_date", "run_id").first())
     new_run, nc, no, nt = aligned_inputs(spark, tables_dir)
     _, pc, po, pt = aligned_inputs(spark, tables_dir, prev_run)
@@ -143,7 +143,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, lake: str) -> Data
     (final.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("ano", "mes").parquet(curated_path(lake)))
     register_curated(spark, lake)
-    return read_curated(spark)
+    return read_curated(spark, lake)
 
 
 def incremental_curated_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:

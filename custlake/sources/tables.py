@@ -47,12 +47,13 @@ TICKETS = _schema(
 
 @dataclass(frozen=True)
 class Dataset:
-    """One raw dataset: its table name, lake source and entity, and schema."""
+    """One raw dataset: its table name, lake source and entity, schema, and source order."""
 
     table: str
     source: str
     entity: str
     schema: T.StructType
+    order: str
 
     @property
     def key(self) -> str:
@@ -66,11 +67,11 @@ class Dataset:
 
 # The five datasets in their fixed manifest order.
 DATASETS = (
-    Dataset("finance_customers", "finance", "customers", CUSTOMERS),
-    Dataset("finance_ledger", "finance", "ledger", LEDGER),
-    Dataset("sales_orders", "sales", "orders", ORDERS),
-    Dataset("sales_order_items", "sales", "order_items", ORDER_ITEMS),
-    Dataset("support_tickets", "support", "tickets", TICKETS),
+    Dataset("finance_customers", "finance", "customers", CUSTOMERS, "created_at"),
+    Dataset("finance_ledger", "finance", "ledger", LEDGER, "entry_ts"),
+    Dataset("sales_orders", "sales", "orders", ORDERS, "order_ts"),
+    Dataset("sales_order_items", "sales", "order_items", ORDER_ITEMS, "order_item_id"),
+    Dataset("support_tickets", "support", "tickets", TICKETS, "created_at"),
 )
 BY_TABLE = {d.table: d for d in DATASETS}
 
@@ -126,41 +127,21 @@ def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
-# Footer schemas of immutable table files, keyed by (path, modification time, length).
-_FOOTERS: dict[tuple, T.StructType] = {}
-
-
-def file_stamp(spark: SparkSession, path: str) -> tuple | None:
-    """(path, modification time, length) of a single file, or None for folders."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(jpath)
-    if not status.isFile():
-        return None
-    return (str(status.getPath()), int(status.getModificationTime()), int(status.getLen()))
-
-
 def read_raw(spark: SparkSession, tables_dir: str, table: str,
-             required=None) -> DataFrame:
+             required=None, every_column: bool = False) -> DataFrame:
     """Read one raw dataset (all runs) with its declared schema.
 
-    Only the Parquet footer is consulted to check the columns (and remembered
-    for an unchanged file); the data is read lazily, so later projections and
-    run filters reach the scan.
+    The data is read lazily, so later projections and run filters reach the scan.
+    With ``every_column``, columns that are not declared follow as they are.
     """
     ds = BY_TABLE[table]
-    path = table_path(tables_dir, table)
-    stamp = file_stamp(spark, path)
-    footer = _FOOTERS.get(stamp) if stamp else None
-    if footer is None:
-        footer = spark.read.parquet(path).schema
-        if stamp:
-            _FOOTERS[stamp] = footer
-    df = spark.read.schema(footer).parquet(path)
-    out = with_declared_types(df, ds.schema, table, required=required, present=footer)
-    out._source_stamp = stamp
-    return out
+    df = spark.read.parquet(table_path(tables_dir, table))
+    typed = with_declared_types(df, ds.schema, table, required=required, present=df.schema)
+    if not every_column:
+        return typed
+    known = {*ds.data_columns, *RUN_COLUMNS}
+    return df.select(*[df[c].cast(ds.schema[c].dataType).alias(c) if c in ds.data_columns else
+                       df[c].cast("string").alias(c) if c in known else df[c] for c in df.columns])
 
 
 def read_lake(spark: SparkSession, lake_root: str, table: str) -> DataFrame:

@@ -11,9 +11,12 @@ written by ``foreachBatch`` (see :mod:`custlake.streaming.state`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from custlake.functions.events import duck_events, parse_events
 from custlake.functions.times import duck_time, parse_time
@@ -26,32 +29,36 @@ from custlake.streaming import state
 
 
 
-def _lake_for(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """The lake the stream reads: laid out once from the raw tables under ``work``."""
-    root = f"{work}/lake"
-    if not path_exists(spark, f"{root}/manifests"):
-        L.layout_lake(spark, tables_dir, root)
-    return root
-
-
-def stream_table(spark: SparkSession, root: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A file stream over one dataset's run folders, with declared schema and run columns."""
     ds = BY_TABLE[table]
     schema = T.StructType(ds.schema.fields + [
         T.StructField("ingestion_date", T.StringType()), T.StructField("run_id", T.StringType())
     ])
     path = L.dataset_root(root, table)
-    return (
-        spark.readStream.schema(schema).option("basePath", path)
-        .option("maxFilesPerTrigger", files_per_trigger).parquet(path)
-    )
+    return spark.readStream.schema(schema).option("basePath", path).parquet(path)
+
+
+def _run_each(spark: SparkSession, tables_dir: str, work: str, tables: list[str],
+              build: Callable[[str], DataStreamWriter]) -> str:
+    """Run a stream once for each run of the raw tables that it has not seen; returns its lake.
+
+    Runs land in the lake under ``work`` one at a time, and the stream takes each as
+    one batch, however many files it has.  A run that had landed before a stop, but
+    was not processed, comes first.
+    """
+    root = f"{work}/lake"
 
+    def step() -> None:
+        query = build(root).option("checkpointLocation", f"{work}/checkpoint") \
+            .trigger(availableNow=True).start()
+        query.awaitTermination()
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise RuntimeError(str(q.exception()))
+    if path_exists(spark, f"{root}/manifests"):
+        step()
+    for _ in L.land_runs(spark, tables_dir, root, tables):
+        step()
+    return root
 
 
 # ---------------------------------------------------------------- versioned totals
@@ -96,11 +103,13 @@ def _versioned_totals_batch(spark: SparkSession, work: str, key_type: str):
 def _versioned_totals(spark, tables_dir, work, table, key, key_type, grp, amount) -> DataFrame:
     use_utc(spark)
     work = work or scratch_dir(spark, f"stream-{table}")
-    root = _lake_for(spark, tables_dir, work)
-    src = stream_table(spark, root, table).select(
-        F.col(key).alias("k"), *RUN_COLUMNS, F.col(grp).alias("grp"), amount.cast(MONEY).alias("amount")
-    )
-    _run(src.writeStream.foreachBatch(_versioned_totals_batch(spark, work, key_type)), f"{work}/checkpoint")
+
+    def build(root: str) -> DataStreamWriter:
+        rows = stream_table(spark, root, table).select(
+            F.col(key).alias("k"), *RUN_COLUMNS, F.col(grp).alias("grp"), amount.cast(MONEY).alias("amount"))
+        return rows.writeStream.foreachBatch(_versioned_totals_batch(spark, work, key_type))
+
+    _run_each(spark, tables_dir, work, [table], build)
     return state.read_latest(spark, work, "totals", _RESULT_SCHEMA)
 
 
@@ -138,10 +147,6 @@ def streaming_ticket_activity(spark: SparkSession, tables_dir: str, work_dir: st
     """Per customer, distinct tickets and latest valid interaction, never lowered by later rows."""
     use_utc(spark)
     work = work_dir or scratch_dir(spark, "stream-tickets")
-    root = _lake_for(spark, tables_dir, work)
-    src = stream_table(spark, root, "support_tickets").where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "ticket_id", _row_last_time().alias("t")
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         pairs = state.read_before(spark, work, "pairs", batch_id, _PAIR_SCHEMA)
@@ -159,7 +164,11 @@ def streaming_ticket_activity(spark: SparkSession, tables_dir: str, work_dir: st
         state.write_batch(merged, work, "activity", batch_id)
         fresh.unpersist()
 
-    _run(src.writeStream.foreachBatch(process), f"{work}/checkpoint")
+    def build(root: str) -> DataStreamWriter:
+        return stream_table(spark, root, "support_tickets").where(F.col("customer_id").isNotNull()).select(
+            "customer_id", "ticket_id", _row_last_time().alias("t")).writeStream.foreachBatch(process)
+
+    _run_each(spark, tables_dir, work, ["support_tickets"], build)
     return state.read_latest(spark, work, "activity", _ACT_SCHEMA)
 
 
@@ -192,11 +201,14 @@ def hourly_event_counts(spark: SparkSession, tables_dir: str, work_dir: str | No
     """Distinct support events per UTC hour and type; each event counted once across runs."""
     use_utc(spark)
     work = work_dir or scratch_dir(spark, "stream-events")
-    root = _lake_for(spark, tables_dir, work)
-    ev = _event_stream(spark, root).dropDuplicates(["ticket_id", "ts", "event_type", "by"])
-    counts = ev.groupBy(F.window("event_time", "1 hour"), "event_type").count()
     process, schema = _upsert_counts(spark, work)
-    _run(counts.writeStream.outputMode("update").foreachBatch(process), f"{work}/checkpoint")
+
+    def build(root: str) -> DataStreamWriter:
+        ev = _event_stream(spark, root).dropDuplicates(["ticket_id", "ts", "event_type", "by"])
+        counts = ev.groupBy(F.window("event_time", "1 hour"), "event_type").count()
+        return counts.writeStream.outputMode("update").foreachBatch(process)
+
+    _run_each(spark, tables_dir, work, ["support_tickets"], build)
     return state.read_latest(spark, work, "counts", schema)
 
 
@@ -208,13 +220,15 @@ def event_counts_with_watermark(spark: SparkSession, tables_dir: str, work_dir:
     """
     use_utc(spark)
     work = work_dir or scratch_dir(spark, "stream-events-wm")
-    root = _lake_for(spark, tables_dir, work)
-    ev = _event_stream(spark, root).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(
-        ["ticket_id", "ts", "event_type", "by"]
-    )
-    counts = ev.groupBy(F.window("event_time", "1 hour"), "event_type").count()
     process, schema = _upsert_counts(spark, work)
-    _run(counts.writeStream.outputMode("update").foreachBatch(process), f"{work}/checkpoint")
+
+    def build(root: str) -> DataStreamWriter:
+        ev = _event_stream(spark, root).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(
+            ["ticket_id", "ts", "event_type", "by"])
+        counts = ev.groupBy(F.window("event_time", "1 hour"), "event_type").count()
+        return counts.writeStream.outputMode("update").foreachBatch(process)
+
+    _run_each(spark, tables_dir, work, ["support_tickets"], build)
     return state.read_latest(spark, work, "counts", schema)
 
 
@@ -228,10 +242,7 @@ def streaming_unified_customers(spark: SparkSession, tables_dir: str, work_dir:
     """
     use_utc(spark)
     work = work_dir or scratch_dir(spark, "stream-curated")
-    root = _lake_for(spark, tables_dir, work)
-    manifests = spark.readStream.schema(L.MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1).json(
-        f"{root}/manifests"
-    )
+    root = f"{work}/lake"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         runs = sorted({(r[0], r[1]) for r in batch.select(*RUN_COLUMNS).collect()})
@@ -248,8 +259,12 @@ def streaming_unified_customers(spark: SparkSession, tables_dir: str, work_dir:
         marker = spark.createDataFrame([last] if last else [], "ingestion_date string, run_id string")
         state.write_batch(marker, work, "published", batch_id)
 
-    _run(manifests.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    return publish.read_curated(spark)
+    def build(root: str) -> DataStreamWriter:
+        manifests = spark.readStream.schema(L.MANIFEST_SCHEMA).json(f"{root}/manifests")
+        return manifests.writeStream.foreachBatch(process)
+
+    _run_each(spark, tables_dir, work, ["finance_customers", "sales_orders", "support_tickets"], build)
+    return publish.read_curated(spark, root)
 
 
 # ---------------------------------------------------------------- DuckDB SQL of the final results

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from custlake.operators import sequence
+from custlake.functions.events import parse_events
+from custlake.functions.times import parse_time
+from custlake.operators import sequence, snapshots, support
 from custlake.plans import approx, catalog, lake, publish, serve
 from custlake.plans.common import newest
 from custlake.session import scratch_dir
+from custlake.sources.tables import read_raw
+from custlake.streaming import jobs as streaming
 
 SF = "sf0.01"
 
@@ -128,3 +133,82 @@ def test_result_export_records(spark):
         assert all(v is None or isinstance(v, str) for v in obj.values())
         assert float(obj["valor_total"]) == row.valor_total
         assert obj["nome"] == row.nome
+
+
+def raw_tickets(spark, folder, runs, files):
+    """Three tickets for each run, the newer run first in time, written as several files."""
+    rows = [(f"t{r}{k}", "c1", None, "OPEN", f"2026-0{r}-01T00:00:00Z", None,
+             f'[{{"ts":"2026-0{r}-1{k}T10:00:00Z","type":"NOTE","by":"a"}}]', "{}",
+             f"2026-0{r}-20", f"20260{r}20T000000Z") for r in runs for k in range(3)]
+    (spark.createDataFrame(rows, "ticket_id string, customer_id string, order_id long, status string, "
+                           "created_at string, updated_at string, events_json string, document_json string, "
+                           "ingestion_date string, run_id string")
+     .repartition(files).write.mode("overwrite").parquet(f"{folder}/support_tickets.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_streams_take_a_run_as_one_batch_and_later_runs_once(spark, files):
+    work = scratch_dir(spark, "stream")
+    first = raw_tickets(spark, scratch_dir(spark, "tables"), [1], files)
+    both = raw_tickets(spark, scratch_dir(spark, "tables"), [1, 2], files)
+
+    def total(tables, job):
+        return job(spark, tables, f"{work}/{job.__name__}").agg(F.sum("events")).first()[0]
+
+    for job in (streaming.hourly_event_counts, streaming.event_counts_with_watermark):
+        assert [total(t, job) for t in (first, both, both)] == [3, 6, 6]
+
+
+def test_two_lakes_keep_their_own_publication(spark):
+    one, two = scratch_dir(spark, "lake"), scratch_dir(spark, "lake")
+    run = snapshots.Run("2026-06-01", "20260601T000000Z")
+    for lake_, names in ((one, ["a", "b"]), (two, ["c"])):
+        rows = spark.createDataFrame(
+            [(n, n, 0, 0.0, 0, None, "postgres") for n in names],
+            "id_cliente string, nome string, total_pedidos long, valor_total double, "
+            "qtde_chamados long, ultima_interacao timestamp, origens string")
+        publish.publish(spark, publish.with_lineage(rows, run), lake_)
+    assert sorted(r.id_cliente for r in publish.read_curated(spark, one).collect()) == ["a", "b"]
+    assert {(r.ano, r.mes) for r in publish.read_curated(spark, two).collect()} == {(2026, 6)}
+
+
+def test_undeclared_columns_are_landed(spark):
+    tables, lake_ = scratch_dir(spark, "tables"), scratch_dir(spark, "lake")
+    raw_tickets(spark, tables, [1], 1)
+    path = f"{tables}/support_tickets.parquet"
+    wider = spark.read.parquet(path).withColumn("channel", F.lit("chat"))
+    wide = scratch_dir(spark, "tables")
+    wider.write.parquet(f"{wide}/support_tickets.parquet")
+    source = read_raw(spark, wide, "support_tickets", every_column=True)
+    lake.snapshot_ingest(spark, {"support_tickets": source}, lake_, "2026-06-02T03:00:00Z")
+    landed = spark.read.parquet(lake.dataset_root(lake_, "support_tickets"))
+    assert [r.channel for r in landed.collect()] == ["chat"] * 3
+
+
+def test_order_dependent_operators_over_partition_borders_and_far_years(spark):
+    rows = [("hot", datetime(1600 if k < 50 else 9999, 1, 1, 0, k % 50), k) for k in range(100)]
+    df = spark.createDataFrame([*rows, (None, datetime(2020, 1, 1), 7), ("b", None, 5)],
+                               "k string, t timestamp_ntz, c long")
+    sums = {(r.k, r.c): r.s for r in sequence.running_sum(df, "k", ["t"], "c", "s", partitions=6).collect()}
+    assert [sums["hot", k] for k in range(100)] == [k * (k + 1) // 2 for k in range(100)]
+    assert (sums[None, 7], sums["b", 5]) == (7, 5)
+    before = {(r.k, r.c): r.prev_c for r in sequence.previous_in_group(
+        df, "k", ["t"], ["c"], partitions=6).collect()}
+    assert [before["hot", k] for k in range(100)] == [None, *range(99)]
+
+
+def test_event_text_has_to_be_one_whole_json_value(spark):
+    event = '{"ts":"2026-01-01T00:00:00Z"}'
+    texts = [f"[{event}]", event, f"[{event}] x", f"[{event}]}}", "[{'ts':'a'}]", '"text"', "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_events("t").alias("e"))
+    assert [len(r.e) for r in got.collect()] == [1, 1, 0, 0, 0, 0, 0, 0]
+    late = spark.createDataFrame([("2026-01-01T00:00:00Z\n",)], "t string").select(parse_time("t"))
+    assert late.first()[0] is None
+
+
+def test_flattened_events_stay_valid_json(spark):
+    docs = ['{"events":"[call back"}', '{"events":{"ts":"a"}}', '{"events":null}', '{"events":[]}', "{}"]
+    rows = spark.createDataFrame([(d,) for d in docs], "document_json string")
+    got = [json.loads(r.events) for r in support.document_flatten(rows).select("events").collect()]
+    assert got == ["[call back", {"ts": "a"}, [], [], []]

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+ROOT = Path(__file__).resolve().parents[2]
 # Rows of an Arrow batch. Texts may be megabytes long, so a batch holds few of them.
 TEXTS_PER_BATCH = 256
 
 
 def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """One table of a tables folder."""
+    """One table of a tables folder.
+
+    Local workers are told where this package lies, in case it is not installed.
+    """
+    paths = spark.sparkContext.environment
+    if str(ROOT) not in paths.get("PYTHONPATH", ""):
+        paths["PYTHONPATH"] = os.pathsep.join(filter(None, [str(ROOT), paths.get("PYTHONPATH")]))
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
 
 

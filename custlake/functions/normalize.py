@@ -24,12 +24,10 @@ def normalize_column(c: Column, dtype: T.DataType, nested: bool = False) -> Colu
     """Normalise one value of type ``dtype``.
 
     At top level datetimes are converted to UTC text; inside nested values they
-    are written as ISO text without a zone conversion.
+    are written in the same form without an offset.
     """
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        if nested:
-            return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        return utc_iso_text(c.cast("timestamp") if isinstance(dtype, T.TimestampNTZType) else c)
+        return utc_iso_text(c.cast("timestamp"), "" if nested else "+00:00")
     if isinstance(dtype, T.DateType):
         return _date_text(c)
     if isinstance(dtype, T.DecimalType):

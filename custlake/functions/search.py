@@ -40,6 +40,11 @@ def clean_term_col(term: Column) -> Column:
     return F.regexp_replace(trimmed, DISALLOWED_TERM_CHARS, "")
 
 
+def trimmed(text: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def name_matches(name: Column, cleaned_term: Column) -> Column:
     """Lower-cased name contains the lower-cased term, ``_`` being any one character."""
     return F.like(F.lower(name), F.concat(F.lit("%"), F.lower(cleaned_term), F.lit("%")))

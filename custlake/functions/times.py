@@ -45,8 +45,8 @@ def run_instant(run_id) -> Column:
     return F.try_to_timestamp(_col(run_id), F.lit(RUN_ID_PATTERN))
 
 
-def utc_iso_text(ts) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss+00:00``, with six fraction digits only when non-zero.
+def utc_iso_text(ts, offset: str = "+00:00") -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` and the offset, with six fraction digits only when non-zero.
 
     Needs the session time zone to be UTC.
     """
@@ -56,7 +56,7 @@ def utc_iso_text(ts) -> Column:
     return F.when(
         ts.isNotNull(),
         F.concat(whole, F.when(frac != "000000", F.concat(F.lit("."), frac))
-                 .otherwise(F.lit("")), F.lit("+00:00")),
+                 .otherwise(F.lit("")), F.lit(offset)),
     )
 
 

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from custlake.functions.search import trimmed
 from custlake.functions.times import parse_local_time, seconds_between
 from custlake.operators.sequence import number_rows, previous_in_group
 from custlake.operators.unify import MONEY, exact_sum
-from custlake.session import checkpoint_root
+from custlake.session import checkpoint_root, stored
 
 CANCELED = "CANCELED"
 
@@ -27,7 +29,7 @@ def order_day() -> F.Column:
 
 
 def daily_orders_by_channel(orders: DataFrame) -> DataFrame:
-    channel = F.coalesce(F.upper(F.trim("sales_channel")), F.lit("UNKNOWN"))
+    channel = F.coalesce(F.upper(trimmed("sales_channel")), F.lit("UNKNOWN"))
     return (
         orders.select(order_day().alias("day"), channel.alias("channel"), "status", "total")
         .groupBy("day", "channel")
@@ -144,7 +146,7 @@ def sku_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
         exact_sum("line_total").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
     )
-    votes = lines.groupBy("sku", F.trim("product_name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    votes = lines.groupBy("sku", trimmed("product_name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
     best = votes.groupBy("sku").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("name"))).alias("w")
     ).select("sku", F.col("w.name").alias("product_name"))
@@ -158,7 +160,7 @@ def product_name_variants(items: DataFrame) -> DataFrame:
         .agg(
             F.array_sort(F.collect_list("product_name")).alias("names"),
             F.count(F.lit(1)).alias("variants"),
-            F.count_distinct(F.lower(F.trim("product_name"))).alias("normalized_variants"),
+            F.count_distinct(F.lower(trimmed("product_name"))).alias("normalized_variants"),
         )
         .where(F.col("variants") > 1)
     )
@@ -186,6 +188,66 @@ def order_item_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     ).where(F.col("state").isNotNull())
 
 
+def order_line_facts(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every order line with its order's and its customer's attributes, null where there is none.
+
+    Customers join the orders first, which are fewer than the lines.  Both joins
+    shuffle their inputs as they are, so a busy customer's orders can be split.
+    """
+    homes = customers.select("customer_id", "city", "state")
+    heads = orders.select("order_id", "order_ts", "status", "sales_channel", "payment_method", "customer_id")
+    lines = items.select("order_item_id", "order_id", "sku", "quantity", "line_total")
+    return lines.join(heads.join(homes, "customer_id", "left"), "order_id", "left").select(
+        "order_item_id", "order_id", "sku", "quantity", "line_total", "order_ts", "status",
+        "sales_channel", "payment_method", "customer_id", "city", "state",
+    )
+
+
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Every pair of SKUs that shares an order, with the orders holding both and each, and the lift.
+
+    Orders with the same set of SKUs are counted first, so pairs are made once
+    for each different basket and not for each order.
+    """
+    baskets = stored(
+        items.groupBy("order_id").agg(F.array_sort(F.collect_set("sku")).alias("skus"))
+        .groupBy("skus").agg(F.count(F.lit(1)).alias("n")), "baskets")
+    all_orders = baskets.agg(F.sum("n")).first()[0] or 0
+    each = baskets.select(F.explode("skus").alias("sku"), "n").groupBy("sku").agg(F.sum("n").alias("n"))
+    pairs = (
+        baskets.select("n", "skus", F.posexplode("skus").alias("i", "sku_a"))
+        .select("n", "sku_a", F.explode(F.slice("skus", F.col("i") + 2, F.size("skus"))).alias("sku_b"))
+        .groupBy("sku_a", "sku_b").agg(F.sum("n").alias("orders"))
+    )
+    return (
+        pairs.join(each.select(F.col("sku").alias("sku_a"), F.col("n").alias("orders_a")), "sku_a")
+        .join(each.select(F.col("sku").alias("sku_b"), F.col("n").alias("orders_b")), "sku_b")
+        .select("sku_a", "sku_b", "orders", "orders_a", "orders_b",
+                (F.col("orders").cast("double") * all_orders
+                 / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers of each first-order month who ordered again in the months after it.
+
+    The set gathered per customer holds months, not orders, so it stays small
+    however many orders a customer has.
+    """
+    day = F.when(F.col("order_ts").rlike(r"^\d{4}-\d{2}-\d{2}"), order_day())
+    months = (
+        orders.select("customer_id", F.trunc(day, "month").alias("month"))
+        .where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
+        .groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    )
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = active.groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    # Everyone is active in the cohort month, which therefore holds the greatest count.
+    size = F.max("customers").over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("customers") / size)
+
+
 def sequential_keys(lines: DataFrame, start: int = 1) -> DataFrame:
     """Number lines that arrive without ids in load order, from ``start``, without gaps."""
     order = ["order_id", "sku", "product_name", "quantity", "unit_price", "line_total"]

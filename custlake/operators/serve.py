@@ -32,14 +32,14 @@ def ranked_top(df: DataFrame, k: int = TOP_K) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*spend_order())).cast("int"))
 
 
-def search(unified: DataFrame, term: str | None, k: int = TOP_K) -> DataFrame:
-    """Name search: cleaned term, case-insensitive containment, top k by spend."""
+def search(unified: DataFrame, term: str | None, k: int = TOP_K, more: tuple[str, ...] = ()) -> DataFrame:
+    """Name search: cleaned term, case-insensitive containment, top k by spend; ``more`` columns follow."""
     cleaned = clean_term(term)
     hits = unified.where(name_matches(F.col("nome"), F.lit(cleaned)))
     top = ranked_top(hits, k)
     return top.select(
         "rank", "id_cliente", "nome", "total_pedidos", "valor_total", "qtde_chamados",
-        millis_text("ultima_interacao").alias("ultima_interacao"),
+        millis_text("ultima_interacao").alias("ultima_interacao"), *more,
     )
 
 

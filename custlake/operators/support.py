@@ -137,7 +137,7 @@ def flattened_columns(doc: F.Column) -> list[F.Column]:
     raw_events = field("events")
     variant_events = F.try_variant_get(F.try_parse_json(doc), "$.events", "variant")
     events = (
-        F.when(raw_events.isNull(), F.lit("[]"))
+        F.when(raw_events.isNull() | raw_events.isin("", "{}", "[]"), F.lit("[]"))
         .when(F.schema_of_variant(variant_events) == "STRING", F.to_json(variant_events))
         .otherwise(raw_events)
     )

@@ -19,10 +19,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from custlake.functions import normalize
 from custlake.operators import snapshots
-from custlake.session import list_dirs, path_exists, scratch_dir, use_utc
-from custlake.sources.tables import BY_TABLE, DATASETS, RUN_COLUMNS, read_raw
 from custlake.operators.snapshots import Run
+from custlake.operators.unify import unify_customers
+from custlake.session import list_dirs, path_exists, scratch_dir, use_utc
+from custlake.sources.documents import read_ticket_documents
+from custlake.sources.tables import BY_TABLE, DATASETS, RUN_COLUMNS, read_raw, table_path
 
 MANIFEST_SCHEMA = (
     "ingestion_date string, run_id string, created_at_utc string, "
@@ -188,6 +191,55 @@ def selected_run(spark: SparkSession, lake: str) -> Run | None:
     return max(runs) if runs else None
 
 
+def read_run(spark: SparkSession, lake: str, table: str, run: Run) -> DataFrame:
+    """One dataset of one run, read from that run's folder alone, with its run columns."""
+    ds = BY_TABLE[table]
+    rows = spark.read.schema(ds.schema).parquet(f"{lake}/{dataset_key(table, run)}")
+    return rows.withColumns({"ingestion_date": F.lit(run.ingestion_date), "run_id": F.lit(run.run_id)})
+
+
+def unify_run(spark: SparkSession, lake: str, run: Run) -> DataFrame:
+    """The unified customers of one run of a lake."""
+    use_utc(spark)
+    return unify_customers(*[read_run(spark, lake, t, run) for t in (
+        "finance_customers", "sales_orders", "support_tickets")])
+
+
+def unify_last_complete_run(spark: SparkSession, lake: str) -> DataFrame:
+    """The unified customers of the newest run that has a manifest, with its run columns.
+
+    An ingest that stopped before its manifest is not read, however much of it arrived.
+    """
+    run = selected_run(spark, lake)
+    if run is None:
+        raise snapshots.NoRunError(f"{lake} holds no complete run")
+    return unify_run(spark, lake, run).withColumns(
+        {"ingestion_date": F.lit(run.ingestion_date), "run_id": F.lit(run.run_id)})
+
+
+def load_ticket_documents(spark: SparkSession, path: str, lake: str, instant: str) -> DataFrame:
+    """Land a support export, one JSON document per line, as the tickets dataset of a new run.
+
+    Returns the rows as landed.  The run gets no manifest here, since the other
+    datasets are still missing.
+    """
+    run = run_of_instant(instant)
+    write_dataset(spark, lake, "support_tickets", run, read_ticket_documents(spark, path))
+    return read_run(spark, lake, "support_tickets", run).drop(*RUN_COLUMNS)
+
+
+def normalize_values(spark: SparkSession, tables_dir: str, instant: str = "2026-06-02T03:00:00Z",
+                     lake: str | None = None) -> DataFrame:
+    """Land the natively typed return requests with text-friendly values; returns the rows as landed."""
+    use_utc(spark)
+    run = run_of_instant(instant)
+    rows = normalize.normalize_values(spark.read.parquet(table_path(tables_dir, "support_returns")))
+    path = (f"{lake or scratch_dir(spark, 'lake')}/raw/support/returns/"
+            f"ingestion_date={run.ingestion_date}/run_id={run.run_id}")
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def ingest(spark: SparkSession, tables_dir: str, instant: str = "2026-06-02T03:00:00Z",
            lake: str | None = None) -> DataFrame:
     """Snapshot ingest of the current sources into a new run; returns its manifest rows."""

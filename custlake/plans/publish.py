@@ -9,6 +9,8 @@ table can always be rebuilt from the raw runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,26 +93,23 @@ def table_preview(spark: SparkSession, tables_dir: str, n: int = 10, lake: str |
 
 
 def _changed_customers(prev: tuple, new: tuple) -> DataFrame:
-    """Customer ids whose unified row can differ between two runs' inputs."""
-    (pc, po, pt), (nc, no, nt) = prev, new
-    cust = (
-        pc.select("customer_id", "full_name").exceptAll(nc.select("customer_id", "full_name"))
-        .unionByName(nc.select("customer_id", "full_name").exceptAll(pc.select("customer_id", "full_name")))
-        .select("customer_id")
-    )
-    ocols = ["order_id", "customer_id", "total"]
-    orders = (
-        po.select(*ocols).exceptAll(no.select(*ocols))
-        .unionByName(no.select(*ocols).exceptAll(po.select(*ocols)))
-        .select("customer_id")
-    )
-    tcols = ["customer_id", "created_at", "updated_at", "events_json"]
-    tickets = (
-        pt.select(*tcols).exceptAll(nt.select(*tcols))
-        .unionByName(nt.select(*tcols).exceptAll(pt.select(*tcols)))
-        .select("customer_id")
-    )
-    return cust.unionByName(orders).unionByName(tickets).where(F.col("customer_id").isNotNull()).distinct()
+    """Customer ids whose unified row can differ between two runs' inputs.
+
+    Each row that the unified view reads counts as two 64-bit hashes, added for
+    the new run and subtracted for the old one.  Unchanged rows cancel out in one
+    aggregate over both runs, whose partial sums absorb busy customers.
+    """
+    columns = (["full_name"], ["total"], ["created_at", "updated_at", "events_json"])
+    signed = []
+    for sign, tables in ((-1, prev), (1, new)):
+        for i, (df, cols) in enumerate(zip(tables, columns)):
+            # A null adds nothing to a hash, so whether it is there is hashed too.
+            row = [F.lit(i), *cols, *[F.col(c).isNull() for c in cols]]
+            signed.append(df.select("customer_id", *[
+                (F.xxhash64(F.lit(seed), *row).cast("decimal(20,0)") * sign).alias(f"h{seed}") for seed in (1, 2)]))
+    sums = reduce(DataFrame.unionByName, signed).where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id").agg(F.sum("h1").alias("h1"), F.sum("h2").alias("h2"))
+    return sums.where("h1 != 0 OR h2 != 0").select("customer_id")
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str, lake: str) -> DataFrame:

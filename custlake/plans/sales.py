@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlake.operators import sales
 from custlake.plans.common import latest_sql, newest
+from custlake.session import scratch_dir
+
+FACTS_TABLE = "order_line_facts"
 
 
 def daily_orders_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +60,27 @@ def order_item_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def order_line_facts(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """The wide sales table for reporting tools, written to ``lake`` and registered as ``order_line_facts``."""
+    rows = sales.order_line_facts(*[newest(spark, tables_dir, t) for t in (
+        "sales_order_items", "sales_orders", "finance_customers")])
+    path = f"{lake or scratch_dir(spark, 'lake')}/curated/{FACTS_TABLE}"
+    rows.write.mode("overwrite").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {FACTS_TABLE}")
+    spark.catalog.createTable(FACTS_TABLE, path, "parquet", rows.schema)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of SKUs that share an order, with their lift."""
+    return sales.products_bought_together(newest(spark, tables_dir, "sales_order_items"))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-order month's customers who order again in later months."""
+    return sales.cohort_retention(newest(spark, tables_dir, "sales_orders"))
+
+
 _O = latest_sql("sales_orders")
 _I = latest_sql("sales_order_items")
 
@@ -157,3 +181,33 @@ j AS (
 SELECT order_id, total, s::DOUBLE AS lines_total, (total::DECIMAL(18,2) - s)::DOUBLE AS difference, state
 FROM k WHERE state IS NOT NULL
 """
+
+ORDER_LINE_FACTS_SQL = f"""
+SELECT i.order_item_id, i.order_id, i.sku, i.quantity, i.line_total, o.order_ts, o.status,
+       o.sales_channel, o.payment_method, o.customer_id, c.city, c.state
+FROM {latest_sql('sales_order_items')} i
+LEFT JOIN {_O} o ON o.order_id = i.order_id
+LEFT JOIN {latest_sql('finance_customers')} c ON c.customer_id = o.customer_id
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH h AS (SELECT DISTINCT order_id, sku FROM {latest_sql('sales_order_items')}),
+s AS (SELECT sku, count(*) AS n FROM h GROUP BY sku),
+p AS (SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.sku < b.sku GROUP BY ALL)
+SELECT sku_a, sku_b, orders, a.n AS orders_a, b.n AS orders_b,
+       orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM h) / (a.n::DOUBLE * b.n) AS lift
+FROM p JOIN s a ON a.sku = sku_a JOIN s b ON b.sku = sku_b
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT customer_id, date_trunc('month', TRY_CAST(substr(order_ts, 1, 10) AS DATE))::DATE AS month
+  FROM {_O} WHERE regexp_matches(order_ts, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+), c AS (
+  SELECT month, min(month) OVER (PARTITION BY customer_id) AS cohort FROM m WHERE month IS NOT NULL
+)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_since, count(*) AS customers,
+       count(*) / (SELECT count(*) FROM c x WHERE x.cohort = c.cohort AND x.month = c.cohort) AS share
+FROM c GROUP BY cohort, month
+"""

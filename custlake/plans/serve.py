@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlake.operators import serve as SV
 from custlake.plans.common import latest_sql, newest
+from custlake.plans.publish import read_curated
 from custlake.plans.unify import UNIFIED_CUSTOMERS_SQL, unified_customers
-from custlake.session import scratch_dir
+from custlake.session import scratch_dir, use_utc
 
 DEFAULT_TERM = "ra"
 # Default terms of the batch search: plain, capitalised, accented with an
@@ -20,6 +21,12 @@ def customer_search(spark: SparkSession, tables_dir: str, term: str | None = DEF
     return SV.search(unified_customers(spark, tables_dir), term)
 
 
+def published_search(spark: SparkSession, lake: str, term: str | None = DEFAULT_TERM) -> DataFrame:
+    """Name search in the curated table as last published to ``lake``; raw data is not read."""
+    use_utc(spark)
+    return SV.search(read_curated(spark, lake), term, more=("run_id",))
+
+
 def batch_customer_search(spark: SparkSession, tables_dir: str, terms=DEFAULT_TERMS) -> DataFrame:
     """Many name searches in one job, each with its own top 50."""
     return SV.batch_search(unified_customers(spark, tables_dir), list(terms))

@@ -12,7 +12,7 @@ from conftest import data_dir
 from custlake.functions.events import parse_events
 from custlake.functions.times import parse_time
 from custlake.operators import sequence, snapshots, support
-from custlake.plans import approx, catalog, lake, publish, serve
+from custlake.plans import approx, catalog, erasure, lake, publish, serve
 from custlake.plans.common import newest
 from custlake.session import scratch_dir
 from custlake.sources.tables import read_raw
@@ -212,3 +212,27 @@ def test_flattened_events_stay_valid_json(spark):
     rows = spark.createDataFrame([(d,) for d in docs], "document_json string")
     got = [json.loads(r.events) for r in support.document_flatten(rows).select("events").collect()]
     assert got == ["[call back", {"ts": "a"}, [], [], []]
+
+
+def test_values_are_landed_as_text(spark, tmp_path):
+    # Return requests made up for the test.
+    step = "named_struct('at', timestamp_ntz'{}', 'step', 'é', 'due_on', date'9999-12-31', 'cost', 1.10BD)"
+    spark.sql(f"""
+        SELECT 1 AS return_id, timestamp'2026-01-01T00:00:00.5-03:00' AS requested_at,
+               timestamp_ntz'2026-01-02T00:00:00' AS received_at, date'9999-12-31' AS pickup_on, 0.10BD AS refund,
+               array({step.format('2026-01-01T01:02:03')}, {step.format('2026-01-01T01:02:03.000004')}) AS steps
+        UNION ALL SELECT 2, NULL, NULL, NULL, NULL, NULL
+    """).write.parquet(f"{tmp_path}/support_returns.parquet")
+    full, empty = sorted(lake.normalize_values(spark, str(tmp_path)).collect())
+    assert full[:5] == (1, "2026-01-01T03:00:00.500000+00:00", "2026-01-02T00:00:00+00:00", "9999-12-31", 0.1)
+    assert [tuple(s) for s in full.steps] == [("2026-01-01T01:02:03", "é", "9999-12-31", 1.1),
+                                              ("2026-01-01T01:02:03.000004", "é", "9999-12-31", 1.1)]
+    assert tuple(empty) == (2, None, None, None, None, None)
+
+
+def test_erasing_again_erases_nothing(spark, tmp_path):
+    first = erasure.erase_deleted_customers(spark, data_dir(SF), str(tmp_path / "a")).collect()
+    assert sum(r.erased for r in first) > 0
+    again = erasure.erase_deleted_customers(spark, str(tmp_path / "a"), str(tmp_path / "b")).collect()
+    assert {r.erased for r in again} == {0}
+    assert sorted(r.rows_before for r in again) == sorted(r.rows_after for r in first)

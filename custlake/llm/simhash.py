@@ -29,6 +29,8 @@ BITS = 64
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # A row dealt to a bucket costs about as much as this many comparisons in it.
 ROW_COST = 200
+# Parts into which a component is dealt when its members learn its name.
+SALTS = 8
 
 
 def text_fingerprint(text: bytes, shingle: int = 4, seed: int = 42) -> int:
@@ -245,10 +247,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     parts = stored(connected_components(
         fingerprint_links(classes.select("fingerprint"), distance, bucket_rows)), "components")
     linked = classes.join(parts, classes.fingerprint == parts.node)
-    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    # One component may hold much of the corpus, so its name goes to several tasks.
+    least = linked.groupBy("component").agg(F.min("first").alias("least")).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    names = parts.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(
+        least, ["component", "salt"]).select("node", "least")
     named = stored(
-        classes.join(parts, classes.fingerprint == parts.node, "left")
-        .join(least, "component", "left")
+        classes.join(names, classes.fingerprint == names.node, "left")
         .select("fingerprint", F.coalesce("least", "first").alias("component_id")), "classes")
     return prints.join(named, "fingerprint").select(
         F.col("key").alias(key), "fingerprint", "component_id")

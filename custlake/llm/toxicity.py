@@ -3,7 +3,8 @@
 Disguised words (digits and signs for letters, letters apart, letters repeated) are
 read as the output of a noisy channel: each sign stands for one of a few letters,
 and the Viterbi path through them is the likeliest under a character model counted
-over all texts.  A logistic model over words and word beginnings, learned from
+over all texts.  Where letters stand apart, a path through known words finds where
+each word ends.  A logistic model over words and word beginnings, learned from
 labelled documents, then scores the restored text.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.llm.common import small_batches
+from custlake.session import stored
 
 # Character classes of the language model: no letter, a-z, accented Latin letters, other letters.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -65,11 +67,35 @@ def count_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
     return counts.reshape(CLASSES, CLASSES, CLASSES)
 
 
+def count_words(texts: DataFrame, most: int = 50_000) -> dict[str, int]:
+    """In how many rows each word is, for the ``most`` frequent ones in three rows or more."""
+    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
+    return dict(
+        texts.select(F.explode(words).alias("word"))
+        .where(F.length("word").between(1, LONGEST_WORD))
+        .groupBy("word").agg(F.count("*").alias("n")).where("n >= 3")
+        .orderBy(F.desc("n"), "word").limit(most).collect())
+
+
+def _way(last: tuple | None) -> list:
+    """The steps of a path, each of which points to the one before."""
+    steps = []
+    while last:
+        last, step = last
+        steps.append(step)
+    return steps[::-1]
+
+
 class Restorer:
     """Turns disguised words back into plain ones."""
 
-    def __init__(self, counts: np.ndarray):
-        self.costs = np.log(counts.sum(axis=2, keepdims=True) + CLASSES) - np.log(counts + 1)
+    def __init__(self, counts: np.ndarray, words: dict[str, int] | None = None):
+        costs = np.log(counts.sum(axis=2, keepdims=True) + CLASSES) - np.log(counts + 1)
+        self.costs = costs.ravel().tolist()
+        total = sum((words or {}).values()) + 1
+        self.words = {word: math.log(total / n) for word, n in (words or {}).items()}
+        self.beginnings = {word[:n] for word in self.words for n in range(1, len(word) + 1)}
+        self.unknown = math.log(total) + 1  # the cost of a letter in no known word
 
     def word(self, written: str) -> str:
         """The likeliest plain word, in lower case; plain words come back as they are."""
@@ -82,32 +108,72 @@ class Restorer:
 
     def decode(self, word: str) -> str:
         """The Viterbi path through what each sign, or run of one letter, may stand for."""
-        paths = {(0, 0): (0.0, "")}
+        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for sign, run in groupby(word):
             length = len(list(run))
             letters = DISGUISES.get(sign, sign if sign.isalpha() else "")
             if not letters:
                 continue  # a separator
             repeats = (length,) if length < 3 else (1, 2)
-            step: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, plain) in paths.items():
+            step: dict[int, tuple[float, tuple | None]] = {}
+            for start, (cost, before) in paths.items():
                 for letter in letters:
                     c = letter_class(letter)
-                    for times in repeats:
-                        at, total = (a, b), cost
-                        for _ in range(times):
-                            total += self.costs[at[0], at[1], c]
-                            at = (at[1], c)
-                        if at not in step or (total, plain + letter * times) < step[at]:
-                            step[at] = (total, plain + letter * times)
+                    at, total = start, cost
+                    for times in range(1, repeats[-1] + 1):
+                        total += self.costs[at * CLASSES + c]
+                        at = at % CLASSES * CLASSES + c
+                        if times in repeats and (at not in step or total < step[at][0]):
+                            step[at] = (total, (before, letter * times))
             paths = step
-        return min((cost + self.costs[a, b, 0], plain) for (a, b), (cost, plain) in paths.items())[1]
+        last = min(paths, key=lambda at: paths[at][0] + self.costs[at * CLASSES])
+        return "".join(_way(paths[last][1]))
+
+    def split(self, written: str) -> list[str]:
+        """The likeliest words in lower-case signs with separators, each of which may end a word.
+
+        The path leads through the beginnings of known words.  Letters in no known
+        word are decoded together.
+        """
+        signs: list[tuple[str, bool]] = []  # each with whether a separator comes before it
+        parted = False
+        for sign in written:
+            if sign.isalpha() or sign in DISGUISES:
+                signs.append((sign, parted))
+            parted = not (sign.isalpha() or sign in DISGUISES)
+        # For each beginning of a word: cost, words before it, and its signs if it is unknown.
+        paths: dict[str | None, tuple[float, tuple | None, tuple | None]] = {"": (0.0, None, None)}
+        for sign, run in groupby(signs, key=lambda x: x[0]):
+            marks = [parted for _, parted in run]
+            for k, parted in enumerate(marks[:3]):
+                if parted:
+                    self._end_word(paths)
+                # Of three equal letters or more, all but the first may be there for show.
+                step = {x: path for x, path in paths.items() if x} if k and len(marks) > 2 else {}
+                for begun, (cost, before, odd) in paths.items():
+                    if begun is not None:
+                        for letter in DISGUISES.get(sign, sign):
+                            longer = begun + letter
+                            if longer in self.beginnings and (longer not in step or cost < step[longer][0]):
+                                step[longer] = (cost, before, None)
+                    if not begun and (None not in step or cost + self.unknown < step[None][0]):
+                        step[None] = (cost + self.unknown, before, (odd, sign))
+                paths = step
+        self._end_word(paths)
+        return [x if known else self.decode(x) for x, known in _way(paths[""][1])] if signs else []
+
+    def _end_word(self, paths: dict) -> None:
+        """Add the cheapest path on which a word ends here."""
+        ends = [(cost + self.words.get(begun, 0.0), begun is not None, begun, before, odd)
+                for begun, (cost, before, odd) in paths.items() if begun is None or begun in self.words]
+        if ends:
+            cost, known, begun, before, odd = min(ends, key=lambda x: x[:2])
+            paths[""] = (cost, (before, (begun if known else "".join(_way(odd)), known)), None)
 
     def hidden_words(self, text: str) -> Iterator[str]:
         """Plain words for runs of single letters that stand apart."""
         for found in APART.finditer(text):
-            if len(found[0]) <= 2 * LONGEST_WORD:
-                yield self.decode(re.sub(r"[ .*_-]", "", found[0].lower()))
+            yield from self.split(found[0].lower())
 
 
 def word_features(word: str) -> tuple[int, ...]:
@@ -119,9 +185,9 @@ def word_features(word: str) -> tuple[int, ...]:
 class Features(dict):
     """Features of written words, of those that ``kept`` holds; remembered by word."""
 
-    def __init__(self, counts: np.ndarray, kept: set[int] | None = None):
+    def __init__(self, restorer: Restorer, kept: set[int] | None = None):
         super().__init__()
-        self.restorer, self.kept = Restorer(counts), kept
+        self.restorer, self.kept = restorer, kept
 
     def __missing__(self, written: str) -> tuple[int, ...]:
         found = word_features(self.restorer.word(written))
@@ -142,16 +208,17 @@ class Features(dict):
 
 @dataclass
 class Model:
-    """Letter counts for restoring words, and a weight for each feature that counts."""
+    """Letter and word counts for restoring words, and a weight for each feature that counts."""
 
     letters: np.ndarray
+    words: dict[str, int]
     weights: dict[int, float]
     bias: float
 
 
 def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic",
         sample_rows: int = 8000, features: int = 500) -> Model:
-    """Count letters over all ``docs`` and learn from a sample of ``labelled``.
+    """Count letters over all ``docs`` and learn words and weights from a sample of ``labelled``.
 
     About ``sample_rows`` labelled rows, chosen by a hash of their text, give the
     weights of the ``features`` features most tied to the label.  Null labels are
@@ -162,12 +229,14 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
         F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     share = min(1.0, sample_rows / max(rows.count(), 1))
     rows = rows.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = stored(rows, "labelled")
+    words = count_words(rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = Features(letters), np.zeros((2, BUCKETS + 1), np.int64)
+        known, total = Features(Restorer(letters, words)), np.zeros((2, BUCKETS + 1), np.int64)
         for batch in batches:
-            for words, y in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                total[y, [BUCKETS, *known.of(words or "")]] += 1
+            for x, y in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+                total[y, [BUCKETS, *known.of(x or "")]] += 1
         seen = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(seen), *(pa.array(t[seen]) for t in total)], ["feature", "clean", "toxic"])
@@ -179,7 +248,7 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
                         (0, 0))
     bias = math.log((toxic + 1) / (clean + 1)) if clean or toxic else -1.0
     if not clean or not toxic:
-        return Model(letters, {}, bias)
+        return Model(letters, words, {}, bias)
     tied = F.col("toxic") * F.log((F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean))
     chosen = [r.feature for r in counts.where(f"feature < {BUCKETS}")
               .orderBy(tied.desc(), "feature").limit(features).collect()]
@@ -187,7 +256,7 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
     at = {f: k for k, f in enumerate(chosen)}
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Features(letters, set(at))
+        known = Features(Restorer(letters, words), set(at))
         for batch in batches:
             found = [sorted(at[f] for f in known.of(x or "")) for x in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -198,7 +267,7 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
     for k, found in enumerate(marked["found"]):
         x[k, found] = 1
     weights, bias = _logistic(x, marked["label"].to_numpy(float))
-    return Model(letters, dict(zip(chosen, weights.tolist())), bias)
+    return Model(letters, words, dict(zip(chosen, weights.tolist())), bias)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4,
@@ -222,7 +291,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Features(model.letters, set(model.weights))
+        known = Features(Restorer(model.letters, model.words), set(model.weights))
         for batch in batches:
             total = [model.bias + sum(map(model.weights.__getitem__, sorted(known.of(x or ""))))
                      for x in batch["text"].to_pylist()]

@@ -3,8 +3,8 @@
 Disguised words (digits and signs for letters, letters apart, letters repeated) are
 read as the output of a noisy channel: each sign stands for one of a few letters,
 and the Viterbi path through them is the likeliest under a character model counted
-over all texts.  Where letters stand apart, a path through known words finds where
-each word ends.  A logistic model over words and word beginnings, learned from
+over all texts.  Where letters stand apart or signs join words, a path through known words
+finds where each word ends.  A logistic model over words and word beginnings, learned from
 labelled documents, then scores the restored text.
 """
 
@@ -33,6 +33,11 @@ DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "
              "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e"}
 APART = re.compile(r"(?<!\w)[^\W_](?:[ .*_-][^\W_](?![^\W_])){2,}")
 ODD = re.compile(r"(.)\1\1")
+NUMBER = re.compile(r"[-+$€]?\d+(?:[.,:/-]\d+)*[%€$+!]?")
+SEPARATOR = re.compile(r"[^\w@$!|+€]|_")
+# Signs that stand for letters but may also join words.
+JOINT = re.compile(r"[@$!|+€]+")
+# Longer words are not remembered, nor known when words are told apart.
 LONGEST_WORD = 40
 BUCKETS = 1 << 18
 
@@ -98,13 +103,23 @@ class Restorer:
         self.unknown = math.log(total) + 1  # the cost of a letter in no known word
 
     def word(self, written: str) -> str:
-        """The likeliest plain word, in lower case; plain words come back as they are."""
+        """The likeliest plain word, in lower case; plain words come back as they are.
+
+        Numbers give nothing.  Words that signs join come back with spaces between them.
+        """
         word = written.lower().strip(".,;:?()[]{}\"'“”«»")
-        if (word.isalpha() and not ODD.search(word)) or len(word) > LONGEST_WORD:
+        if word.isalpha() and not ODD.search(word):
             return word
-        if not any(c.isalpha() for c in word):
+        if NUMBER.fullmatch(word):
             return ""
-        return self.decode(word)
+        return " ".join(self.split(word)) if SEPARATOR.search(word) else self.decode(word)
+
+    def plain_words(self, written: str) -> list[str]:
+        """All plain words that a written one may hold."""
+        found = self.word(written).split()
+        if JOINT.search(written):
+            found += [word for part in JOINT.split(written) for word in self.word(part).split()]
+        return found
 
     def decode(self, word: str) -> str:
         """The Viterbi path through what each sign, or run of one letter, may stand for."""
@@ -190,7 +205,7 @@ class Features(dict):
         self.restorer, self.kept = restorer, kept
 
     def __missing__(self, written: str) -> tuple[int, ...]:
-        found = word_features(self.restorer.word(written))
+        found = tuple(chain.from_iterable(map(word_features, self.restorer.plain_words(written))))
         if self.kept is not None:
             found = tuple(x for x in found if x in self.kept)
         if len(self) >= 500_000:

@@ -260,12 +260,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows whose key names their component of near duplicates, with all their columns.
+    """The document with the smallest key of each component of near duplicates, with all columns.
 
-    Rows that repeat a key count as one document and stay or go together; rows
-    without a key stay.
+    Rows that repeat both key and text count as one document and stay or go
+    together.  Of rows without a key one stays, and only if no row of its component
+    has a key.
     """
-    found = near_duplicates(docs, key, **options)
-    gone = stored(found.where(F.col(key) != F.col("component_id"))
-                  .select(F.col(key).alias("__gone")).distinct(), "duplicates")
-    return docs.join(gone, docs[key] == gone["__gone"], "left_anti")
+    text = options.get("text", "text")
+    row = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"),
+                   F.xxhash64(text).alias("digest"))
+    found = near_duplicates(docs.select(row.alias("__row"), text), "__row", **options)
+    gone = stored(found.where(F.col("__row") != F.col("component_id"))
+                  .select(F.col("__row.key").alias("__key"), F.col("__row.digest").alias("__digest"))
+                  .distinct(), "duplicates")
+    left = docs.join(gone, docs[key].eqNullSafe(gone["__key"])
+                     & (F.xxhash64(docs[text]) == gone["__digest"]), "left_anti")
+    return left.where(F.col(key).isNotNull()).unionByName(
+        left.where(F.col(key).isNull()).dropDuplicates([text]))

@@ -79,3 +79,12 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [5, 7, 8]
     assert simhash.keep_one(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_without_ids_or_with_shared_ones(spark):
+    docs = documents(spark, ["a b c d e", "a b c d e", "A b c d e", "x y z", "x y z", "k l m"])
+    for ids, want in (("null", ["a b c d e", "k l m", "x y z"]),
+                      ("if(doc_id = 3, 3, null)", ["a b c d e", "k l m", "x y z"]),
+                      ("if(doc_id in (4, 5), 4, doc_id)", ["a b c d e", "k l m", "x y z"])):
+        kept = simhash.keep_one(docs.selectExpr(f"bigint({ids}) as doc_id", "text", "lang"))
+        assert sorted(r.text.lower() for r in kept.collect()) == want

@@ -77,6 +77,17 @@ def usable(vector: str, nonzero: bool = False):
     return good & F.exists(vector, lambda x: x != 0) if nonzero else good
 
 
+def sample_values(rows: DataFrame, count: int, value: str, seed: int = 42) -> DataFrame:
+    """About ``count`` different rows, chosen by a hash of ``value``.
+
+    However often a row repeats, it is taken once at most.
+    """
+    mark = F.xxhash64(value, F.lit(seed))
+    different = rows.select(F.approx_count_distinct(mark, 0.02)).first()[0]
+    share = min(1.0, count / max(different, 1))
+    return rows.where(F.pmod(mark, F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+
+
 def search_cells(points: DataFrame, queries: DataFrame, search: Callable, kind: str,
                  score: str, k: int) -> DataFrame:
     """The ``k`` best points of each query, from cells in which both meet.

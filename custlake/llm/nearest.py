@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlake.llm.common import search_cells, usable, vectors as matrix
+from custlake.llm.common import sample_values, search_cells, usable, vectors as matrix
 
 
 @dataclass
@@ -42,18 +42,16 @@ def unit(points: np.ndarray) -> np.ndarray:
 
 def build_index(rows: DataFrame, vector: str = "embedding", sample_rows: int = 10_000,
                 lists: int = 64, seed: int = 1) -> Index | None:
-    """Centroids by k-means over a sample of about ``sample_rows`` usable vectors.
+    """Centroids by k-means over a sample of about ``sample_rows`` different usable vectors.
 
     None if there are no usable vectors.
     """
     rows = rows.where(usable(vector, nonzero=True)).select(F.col(vector).alias("vector"))
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    chosen = F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = rows.where(chosen).toArrow()
+    sample = sample_values(rows, sample_rows, "vector").toArrow()
     sample = sample if sample.num_rows else rows.limit(lists).toArrow()
     if not sample.num_rows:
         return None
-    points, rng = unit(matrix(sample["vector"])), np.random.default_rng(seed)
+    points, rng = np.unique(unit(matrix(sample["vector"])), axis=0), np.random.default_rng(seed)
     centroids = points[rng.choice(len(points), min(lists, len(points)), replace=False)]
     for _ in range(10):
         nearest = np.argmax(points @ centroids.T, axis=1)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlake.llm.common import small_batches
+from custlake.llm.common import sample_values, small_batches
 from custlake.session import stored
 
 # Character classes of the language model: no letter, a-z, accented Latin letters, other letters.
@@ -235,16 +235,14 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
         sample_rows: int = 8000, features: int = 500) -> Model:
     """Count letters over all ``docs`` and learn words and weights from a sample of ``labelled``.
 
-    About ``sample_rows`` labelled rows, chosen by a hash of their text, give the
+    About ``sample_rows`` different labelled texts, chosen by a hash, give the
     weights of the ``features`` features most tied to the label.  Null labels are
     left out.  Without rows of both labels, the score is the same for every text.
     """
     letters = count_letters(docs, text)
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = stored(rows, "labelled")
+    rows = stored(sample_values(rows, sample_rows, "text", seed=7), "labelled")
     words = count_words(rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

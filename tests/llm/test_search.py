@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from custlake.llm.common import sample_values
 from custlake.llm.nearest import build_index, nearest
 from custlake.llm.top_products import top_products
 
@@ -61,6 +62,12 @@ def test_nearest_finds_nine_in_ten(spark, cell_rows):
     assert hits / total >= 0.9
 
 
+def test_samples_take_a_repeated_value_once(spark):
+    rows = spark.range(6000).selectExpr("array(float(greatest(id, 4000)), 1f) as vector")
+    assert sample_values(rows, 5000, "vector").count() == 2000
+    assert 100 < sample_values(rows, 200, "vector").count() < 300
+
+
 def test_few_or_no_rows(spark):
     _, rows = table(spark, 3)
     for few in (rows.where("vec_id < 3"), rows.limit(0)):

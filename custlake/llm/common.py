@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +43,23 @@ def byte_texts(column) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def vectors(column) -> np.ndarray:
-    """A column of equally long lists of numbers as a matrix of doubles."""
+def vectors(column, kind: type = np.float64) -> np.ndarray:
+    """A column of lists of numbers as a matrix; shorter lists end in zeros."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(column), -1)
+    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(kind)
+    size = int(sizes.max(initial=0))
+    if len(flat) == len(sizes) * size:
+        return flat.reshape(len(sizes), size)
+    filled = np.zeros((len(sizes), size), kind)
+    filled[np.arange(size) < sizes[:, None]] = flat
+    return filled
+
+
+def width(rows: DataFrame, vector: str) -> int:
+    """The length of the longest vector."""
+    return rows.agg(F.max(F.size(vector))).first()[0] or 0
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from custlake.llm import (
     bpe, line_dedup, nearest, packing, secrets, simhash, token_counts, top_products, toxicity, warc,
+    whitening,
 )
 from custlake.llm.common import read_table, tokenizer_file
 from custlake.session import scratch_dir
@@ -102,3 +103,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *map(count, secrets.BASE),
         F.sha2(spans(base), 256).alias("base_sha256"), spans(every).alias("spans"),
         F.size(F.filter(every, lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))

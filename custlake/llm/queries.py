@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.llm import (
-    bpe, line_dedup, nearest, packing, secrets, simhash, token_counts, top_products, toxicity, warc,
-    whitening,
+    bpe, filter_audit, line_dedup, nearest, packing, secrets, simhash, token_counts, top_products,
+    toxicity, warc, whitening,
 )
 from custlake.llm.common import read_table, tokenizer_file
 from custlake.session import scratch_dir
@@ -109,3 +109,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 16 whitened components of every embedding."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
         "deviation", F.col("deviation").try_cast("long"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filters(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.llm import (
-    bpe, filter_audit, line_dedup, nearest, packing, secrets, simhash, token_counts, top_products,
-    toxicity, warc, whitening,
+    bpe, class_lm, filter_audit, line_dedup, nearest, packing, secrets, simhash, token_counts,
+    top_products, toxicity, warc, whitening,
 )
 from custlake.llm.common import read_table, tokenizer_file
 from custlake.session import scratch_dir
@@ -115,3 +115,12 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from the documents of each language, in every order."""
     return filter_audit.audit_filters(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a class language model learned from nine in ten."""
+    docs, tenth = read_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    # Documents without an id are learned from.
+    return class_lm.score(docs, class_lm.fit(docs.where(F.coalesce(~tenth, F.lit(True))))).select(
+        "doc_id", tenth.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        "perplexity")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.llm.common import small_batches
-from custlake.llm.tokens import SPLIT, read_ranks
+from custlake.llm.tokens import SPLIT, encoding, read_ranks
 
 # Entries that a worker keeps of each kind; then it starts afresh.
 REMEMBERED = 600_000
+LONG_SPACE = 100_000
 
 
 class PrefixEncoder:
@@ -190,6 +191,18 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def any_encoder(path: str) -> Callable[[str], list[int]]:
+    """Encodes whole texts fast, also those whose white space is too long for tiktoken to split."""
+    fast = encoding(path).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return text_encoder(path).encode(text)
+        return fast(text)
+
+    return encode
+
+
 def encode_texts(docs: DataFrame, ranks: str, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """``key`` and the ``ids`` of every row's text; a null text is empty."""

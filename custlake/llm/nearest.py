@@ -9,14 +9,14 @@ gives up the candidates whose distance so far is too large for one of the neares
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlake.llm.common import sample_values, search_cells, usable, vectors as matrix
+from custlake.llm.common import sample_values, search_cells, usable, vectors as matrix, width
 
 
 @dataclass
@@ -28,6 +28,13 @@ class Index:
     block: int = 16
     looseness: float = 1.4
 
+    def widened(self, size: int) -> Index:
+        """The same index for vectors with more dimensions, in which its lists are zero."""
+        more = max(0, size - len(self.rotation))
+        rotation = np.eye(len(self.rotation) + more)
+        rotation[:len(self.rotation), :len(self.rotation)] = self.rotation
+        return replace(self, centroids=np.pad(self.centroids, ((0, 0), (0, more))), rotation=rotation)
+
     def lists(self, points: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` nearest lists of each point."""
         return np.argsort(-(points @ self.centroids.T), axis=1, kind="stable")[:, :count]
@@ -118,15 +125,18 @@ def nearest(rows: DataFrame, queries: DataFrame, index: Index | None, key: str =
     Returns query_id, rank, vec_id and score, the cosine in double precision; ties go
     to the smaller vec_id.  Vectors that are null, zero or hold null or non-finite
     numbers take no part, nor do rows without a key; rows that share the query's key
-    count as its own.  A query visits its ``probes`` nearest lists.  A list is cut
+    count as its own.  Shorter vectors end in zeros.  A query visits its ``probes`` nearest lists.  A list is cut
     into cells of about ``cell_rows``, so a crowded one has many.
     """
     kind = rows.schema[key].dataType.simpleString()
     index = index or Index(np.zeros((1, 1)), np.ones((1, 1)))
+    size = max(len(index.rotation), width(rows, vector), width(queries, vector))
+    index = index.widened(size)
 
     def dealt(side: DataFrame, count: int) -> DataFrame:
         side = side.where(usable(vector, nonzero=True) & F.col(key).isNotNull()).select(
-            F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+            F.col(key).alias("id"), F.concat(F.col(vector).cast("array<double>"), F.array_repeat(
+                F.lit(0.0), F.lit(size) - F.size(vector))).alias("vector"))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custlake.llm.bpe import any_encoder
 from custlake.llm.common import small_batches
-from custlake.llm.tokens import encoding
 
 CAPACITY = 1024
 END_OF_TEXT = 0
@@ -35,7 +35,7 @@ def cut_pieces(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "te
     kind = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        encode = any_encoder(ranks)
         for batch in batches:
             row, start, length, total, ids = [], [], [], [], []
             for k, text_ in enumerate(batch["text"].to_pylist()):

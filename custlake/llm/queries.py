@@ -63,8 +63,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """A model learned from the labelled documents that are not held out."""
-    known = labels.where(~held_out("doc_id")).select("doc_id", "toxic")
-    return toxicity.fit(docs, docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(docs, labels.where(~held_out("doc_id")))
 
 
 def held_out(key: str) -> Column:

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custlake.llm.bpe import any_encoder
 from custlake.llm.common import byte_texts, small_batches
-from custlake.llm.tokens import encoding, token_bytes
+from custlake.llm.tokens import token_bytes
 
 RULES = ("first", "last", "share")
 
@@ -74,7 +75,7 @@ def section_tokens(docs: DataFrame, ranks: str, key: str = "doc_id", text: str =
     kind = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = encoding(ranks).encode_ordinary, token_bytes(ranks)
+        encode, known = any_encoder(ranks), token_bytes(ranks)
         size = np.fromiter(map(len, known), np.int64, len(known))
         for batch in batches:
             texts, parts = byte_texts(batch["text"]), []

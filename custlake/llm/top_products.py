@@ -83,7 +83,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
     Components x become floor(scale * x), so scores are exact integers.  Returns
     query_id, rank, vec_id and score (long); ties go to the smaller vec_id.  Vectors
     that are null or hold null or non-finite numbers take no part, nor do rows
-    without a key; rows that share the query's key count as its own.  Queries and
+    without a key; rows that share the query's key count as its own.  Shorter vectors
+    end in zeros.  Queries and
     vectors meet in blocks of about ``block_rows`` of each.
     """
     def whole(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby
 
@@ -37,7 +37,7 @@ NUMBER = re.compile(r"[-+$€]?\d+(?:[.,:/-]\d+)*[%€$+!]?")
 SEPARATOR = re.compile(r"[^\w@$!|+€]|_")
 # Signs that stand for letters but may also join words.
 JOINT = re.compile(r"[@$!|+€]+")
-# Longer words are not remembered, nor known when words are told apart.
+# Longer words are not remembered.
 LONGEST_WORD = 40
 BUCKETS = 1 << 18
 
@@ -72,12 +72,12 @@ def count_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
     return counts.reshape(CLASSES, CLASSES, CLASSES)
 
 
-def count_words(texts: DataFrame, most: int = 50_000) -> dict[str, int]:
+def count_words(texts: DataFrame, most: int, longest: int) -> dict[str, int]:
     """In how many rows each word is, for the ``most`` frequent ones in three rows or more."""
     words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
     return dict(
         texts.select(F.explode(words).alias("word"))
-        .where(F.length("word").between(1, LONGEST_WORD))
+        .where(F.length("word").between(1, longest))
         .groupBy("word").agg(F.count("*").alias("n")).where("n >= 3")
         .orderBy(F.desc("n"), "word").limit(most).collect())
 
@@ -231,19 +231,24 @@ class Model:
     bias: float
 
 
-def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic",
-        sample_rows: int = 8000, features: int = 500) -> Model:
-    """Count letters over all ``docs`` and learn words and weights from a sample of ``labelled``.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+        label: str = "toxic", sample_rows: int = 8000, features: int = 500,
+        known_words: int = 50_000, longest_word: int = 40) -> Model:
+    """Count letters over all ``docs`` and learn words and weights from a sample of ``labels``.
 
-    About ``sample_rows`` different labelled texts, chosen by a hash, give the
-    weights of the ``features`` features most tied to the label.  Null labels are
-    left out.  Without rows of both labels, the score is the same for every text.
+    About ``sample_rows`` labels, chosen by a hash of ``key``, give the weights of the
+    ``features`` features most tied to the label.  Only then are their texts looked up,
+    equal ones once.  Null keys and labels are left out.  Without texts of both labels, the
+    score is the same for every text.  Where words run together, the ``known_words`` most
+    frequent ones of at most ``longest_word`` letters are told apart.
     """
     letters = count_letters(docs, text)
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = stored(sample_values(rows, sample_rows, "text", seed=7), "labelled")
-    words = count_words(rows)
+    chosen = sample_values(labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).cast("int").alias("label")), sample_rows, "key", seed=7)
+    # The sample's size is bounded, so it goes to the texts and not they to it.
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+    rows = stored(rows.select("text", "label").distinct(), "labelled")
+    words = count_words(rows, known_words, longest_word)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, total = Features(Restorer(letters, words)), np.zeros((2, BUCKETS + 1), np.int64)
@@ -298,18 +303,39 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4,
     return weights, bias
 
 
+def _scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
+    """Scores texts, with what it has learned of their words kept between calls."""
+    known = Features(Restorer(model.letters, model.words), set(model.weights))
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        total = [model.bias + sum(map(model.weights.__getitem__, sorted(known.of(x or ""))))
+                 for x in texts.to_pylist()]
+        return 1 / (1 + np.exp(-np.clip(np.array(total, float), -30, 30)))
+
+    return scores
+
+
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and the ``score`` of every row's text, from 0 to 1; null counts as empty."""
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Features(Restorer(model.letters, model.words), set(model.weights))
+        scores = _scorer(model)
         for batch in batches:
-            total = [model.bias + sum(map(model.weights.__getitem__, sorted(known.of(x or ""))))
-                     for x in batch["text"].to_pylist()]
-            scores = 1 / (1 + np.exp(-np.clip(np.array(total, float), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(scores)], ["key", "score"])
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(scores(batch["text"]))], ["key", "score"])
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", key)
+
+
+def drop_toxic(docs: DataFrame, model: Model, text: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores less than ``limit``."""
+    small_batches(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _scorer(model)
+        for batch in batches:
+            yield batch.filter(pa.array(scores(batch[text]) < limit))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -62,3 +62,15 @@ def test_no_rows_and_repeated_rows(spark):
     docs = documents(spark, ["one two"])
     assert packing.pack_documents(docs.limit(0), RANKS).count() == 0
     assert packing.pack_documents(docs.union(docs), RANKS).count() == 2
+
+
+def test_white_space_of_any_length_is_encoded(spark):
+    from custlake.llm import bpe, token_counts
+
+    texts = [" " * 2_000_000 + "a", "b" + "\n " * 600_000, " " * 150_000]
+    docs = documents(spark, texts)
+    want = {r.doc_id: len(r.ids) for r in bpe.encode_texts(docs, RANKS).collect()}
+    packed = packing.pack_documents(docs, RANKS).groupBy("doc_id").sum("length").collect()
+    assert {k: n - 1 for k, n in packed} == want
+    counted = token_counts.section_tokens(docs, RANKS).groupBy("doc_id").sum("tokens").collect()
+    assert dict(counted) == want

@@ -74,3 +74,18 @@ def test_few_or_no_rows(spark):
         count = 6 if few.count() else 0
         assert top_products(few, few).count() == count
         assert nearest(few, few, build_index(few)).count() == count
+
+
+def test_vectors_of_unequal_length_end_in_zeros(spark):
+    points = [[1.0, 2.0, 3.0], [2.0], [], [1.0, 2.0], [-1.0, 0.5, 0.0]]
+    rows = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
+    whole = np.array([p + [0.0] * (3 - len(p)) for p in points])
+    for q, best in asked(top_products(rows, rows)).items():
+        scores = (256 * whole @ (256 * whole[q])).astype(int)
+        assert [(k, s) for _, k, s in best] == sorted(
+            [(k, int(s)) for k, s in enumerate(scores) if k != q], key=lambda b: (-b[1], b[0]))
+    used = [0, 1, 3, 4]  # the empty vector points nowhere
+    for few in (rows, rows.where("vec_id in (1, 2)")):
+        got = asked(nearest(rows, rows, build_index(few)))
+        assert {q: {k for _, k, _ in best} for q, best in got.items()} == {q: {*used} - {q} for q in used}
+        assert got[0][0][1:] == (3, pytest.approx(5 / 70 ** 0.5))

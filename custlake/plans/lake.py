@@ -13,11 +13,15 @@ touched, and an existing run folder is never overwritten.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from custlake.functions import normalize
 from custlake.operators import snapshots
@@ -29,7 +33,7 @@ from custlake.sources.tables import BY_TABLE, DATASETS, RUN_COLUMNS, read_raw, t
 
 MANIFEST_SCHEMA = (
     "ingestion_date string, run_id string, created_at_utc string, "
-    "datasets array<struct<source:string,entity:string,rows:bigint,key:string>>"
+    "datasets array<struct<source:string,entity:string,rows:bigint,key:string,checksum:string>>"
 )
 
 
@@ -57,24 +61,46 @@ def manifest_dir(lake: str, run: Run) -> str:
     return f"{lake}/manifests/ingestion_date={run.ingestion_date}/run_id={run.run_id}"
 
 
-def write_dataset(spark: SparkSession, lake: str, table: str, run: Run, df: DataFrame) -> int:
-    """Write one dataset's copy under its run folder; returns the rows written.
+def run_folders(spark: SparkSession, root: str) -> list[Run]:
+    """The runs that have a folder in a dataset, oldest first; no file is opened."""
+    return sorted(
+        Run(unquote(day[15:]), unquote(run[7:]))
+        for day in list_dirs(spark, root) if day.startswith("ingestion_date=")
+        for run in list_dirs(spark, f"{root}/{day}") if run.startswith("run_id="))
 
-    Rows are counted by an observation during the write, with no extra pass.
+
+def contents(df: DataFrame) -> list[Column]:
+    """Aggregates that tell what a dataset holds, whatever its order and files: rows, checksum.
+
+    The checksum adds up two hashes of every row, in which null columns don't count, so it
+    stays the same where later runs add columns.
+    """
+    row = reduce(Column.bitwiseXOR, [
+        F.when(F.col(f"`{c}`").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(F.lit(c), F.col(f"`{c}`")))
+        for c in df.columns if c not in RUN_COLUMNS])
+    sums = [F.coalesce(F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(20,0)")), F.lit(0)).cast("string")
+            for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("rows"), F.concat_ws(":", *sums).alias("checksum")]
+
+
+def write_dataset(spark: SparkSession, lake: str, table: str, run: Run, df: DataFrame) -> tuple[int, str]:
+    """Write one dataset's copy under its run folder; returns its rows and its checksum.
+
+    Both come from an observation during the write, with no extra pass.
     """
     ds = BY_TABLE[table]
     obs = Observation(f"rows_{ds.source}_{ds.entity}")
-    out = df.drop(*RUN_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = df.drop(*RUN_COLUMNS).observe(obs, *contents(df))
     # Each task keeps the source's order, which also makes Parquet's min/max statistics selective.
     out.sortWithinPartitions(ds.order).write.mode("errorifexists").parquet(f"{lake}/{dataset_key(table, run)}")
-    return int(obs.get["rows"])
+    return int(obs.get["rows"]), obs.get["checksum"]
 
 
 def write_manifest(spark: SparkSession, lake: str, run: Run, entries: list[tuple]) -> None:
     """Write a run's manifest; callers do this only after every dataset succeeded."""
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     row = (run.ingestion_date, run.run_id, now, [
-        {"source": s, "entity": e, "rows": int(n), "key": k} for s, e, n, k in entries
+        {"source": s, "entity": e, "rows": int(n), "key": k, "checksum": c} for s, e, n, k, c in entries
     ])
     spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
         manifest_dir(lake, run)
@@ -103,10 +129,10 @@ def snapshot_ingest(spark: SparkSession, sources: dict[str, DataFrame], lake: st
     entries = []
     for t in tables:
         ds = BY_TABLE[t]
-        n = write_dataset(spark, lake, t, run, sources[t])
-        entries.append((ds.source, ds.entity, n, dataset_key(t, run)))
+        rows, checksum = write_dataset(spark, lake, t, run, sources[t])
+        entries.append((ds.source, ds.entity, rows, dataset_key(t, run), checksum))
     write_manifest(spark, lake, run, entries)
-    return spark.createDataFrame(entries, "source string, entity string, rows bigint, key string")
+    return spark.createDataFrame([e[:4] for e in entries], "source string, entity string, rows bigint, key string")
 
 
 def current_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -130,9 +156,10 @@ def layout_lake(spark: SparkSession, tables_dir: str, lake: str, with_manifests:
         df = read_raw(spark, tables_dir, d.table, every_column=True)
         df.write.mode("errorifexists").partitionBy(*RUN_COLUMNS).parquet(dataset_root(lake, d.table))
         if with_manifests:
-            for r in df.groupBy(*RUN_COLUMNS).count().collect():
-                run = Run(r[0], r[1])
-                counts.setdefault(run, []).append((d.source, d.entity, r[2], dataset_key(d.table, run)))
+            for date, run_id, rows, checksum in df.groupBy(*RUN_COLUMNS).agg(*contents(df)).collect():
+                run = Run(date, run_id)
+                counts.setdefault(run, []).append(
+                    (d.source, d.entity, rows, dataset_key(d.table, run), checksum))
     for run, entries in sorted(counts.items()):
         write_manifest(spark, lake, run, entries)
     return lake
@@ -154,26 +181,60 @@ def land_runs(spark: SparkSession, tables_dir: str, lake: str, tables: list[str]
             folder, rows = dataset_key(t, run), snapshots.at_run(df, run).drop(*RUN_COLUMNS)
             if not path_exists(spark, f"{lake}/{folder}_SUCCESS"):
                 rows.write.mode("append").parquet(f"{lake}/{folder}")
-            entries.append((BY_TABLE[t].source, BY_TABLE[t].entity, rows.count(), folder))
+            count, checksum = rows.agg(*contents(rows)).first()
+            entries.append((BY_TABLE[t].source, BY_TABLE[t].entity, count, folder, checksum))
         write_manifest(spark, lake, run, entries)
         yield run
 
 
+def audit_manifests(spark: SparkSession, lake: str) -> DataFrame:
+    """Compare every dataset named in a manifest with the files that its run has now.
+
+    Returns ingestion_date, run_id, source, entity, manifest_rows, found_rows and state:
+    ``missing`` without a folder, ``row_count`` if rows were lost or added, ``content`` if any
+    value differs, else ``intact``.  Manifests without a checksum are audited by row count.
+    """
+    use_utc(spark)
+    named = read_manifests(spark, lake).select(*RUN_COLUMNS, F.explode("datasets").alias("d")).select(
+        *RUN_COLUMNS, "d.source", "d.entity", F.col("d.rows").alias("manifest_rows"), "d.checksum")
+    found = []
+    for d in DATASETS:
+        root = dataset_root(lake, d.table)
+        runs = run_folders(spark, root)
+        if not runs:
+            continue
+        # All runs in one job; folders without rows still count as folders.
+        rows = spark.read.schema(_with_runs(spark, root)).parquet(root)
+        now = rows.groupBy(*RUN_COLUMNS).agg(*contents(rows))
+        folders = spark.createDataFrame([(r.ingestion_date, r.run_id) for r in runs],
+                                        "ingestion_date string, run_id string")
+        found.append(folders.join(now, list(RUN_COLUMNS), "left").select(
+            *RUN_COLUMNS, F.lit(d.source).alias("source"), F.lit(d.entity).alias("entity"),
+            F.coalesce("rows", F.lit(0)).alias("found_rows"),
+            F.coalesce("checksum", F.lit("0:0")).alias("found_checksum")))
+    if found:
+        named = named.join(reduce(DataFrame.unionByName, found), [*RUN_COLUMNS, "source", "entity"], "left")
+    else:
+        named = named.withColumns({"found_rows": F.lit(None).cast("long"), "found_checksum": F.lit("")})
+    state = (F.when(F.col("found_rows").isNull(), "missing")
+             .when(F.col("found_rows") != F.col("manifest_rows"), "row_count")
+             .when(F.col("found_checksum") != F.col("checksum"), "content").otherwise("intact"))
+    return named.select(*RUN_COLUMNS, "source", "entity", "manifest_rows",
+                        F.coalesce("found_rows", F.lit(0)).cast("long").alias("found_rows"), state.alias("state"))
+
+
+def _with_runs(spark: SparkSession, root: str) -> T.StructType:
+    """The merged schema of a dataset's files, with its run columns as text."""
+    merged = spark.read.option("mergeSchema", "true").parquet(root).schema
+    return T.StructType([T.StructField(f.name, T.StringType()) if f.name in RUN_COLUMNS else f for f in merged])
+
+
 def run_status(spark: SparkSession, lake: str) -> DataFrame:
     """Every run with a folder in the lake: datasets present, committed, and selected.
 
     ``selected`` marks the run readers use: the newest run with a manifest.
     """
-    folders: dict[Run, int] = {}
-    for d in DATASETS:
-        root = dataset_root(lake, d.table)
-        for date_dir in list_dirs(spark, root):
-            if not date_dir.startswith("ingestion_date="):
-                continue
-            for run_dir in list_dirs(spark, f"{root}/{date_dir}"):
-                if run_dir.startswith("run_id="):
-                    run = Run(date_dir.split("=", 1)[1], run_dir.split("=", 1)[1])
-                    folders[run] = folders.get(run, 0) + 1
+    folders = Counter(run for d in DATASETS for run in run_folders(spark, dataset_root(lake, d.table)))
     committed = {Run(r[0], r[1]) for r in read_manifests(spark, lake).select(*RUN_COLUMNS).collect()}
     chosen = max(committed) if committed else None
     rows = [

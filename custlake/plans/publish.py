@@ -1,14 +1,17 @@
-"""Publishing the curated customer table: full publish, preview and incremental refresh.
-
-The curated table ``clientes_unificados`` lives at
-``{lake}/curated/clientes_unificados`` partitioned by ``ano``/``mes`` and is
-registered in the session catalog.  A full publish replaces the whole table
-(static partition overwrite, set explicitly), so earlier months disappear; the
-table can always be rebuilt from the raw runs.
+"""Publishing the curated customer table: full publish, rollback, preview and incremental refresh.
+
+Every publication of ``clientes_unificados`` is written whole to a new folder under
+``{lake}/curated/clientes_unificados``, partitioned by ``ano``/``mes``.  Only then does an
+entry in the table's log make it the current one, and the catalog's table is pointed
+to it.  Both are single steps, so a reader sees one whole publication at every
+moment, also if a publication stops part-way.  Earlier ones stay where they are, which
+lets queries in progress end and a bad publication be taken back; whoever runs the
+lake decides how long they are kept.  One publisher at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from custlake.operators import snapshots, unify
 from custlake.plans.unify import UNIFIED_CUSTOMERS_SQL, aligned_inputs
-from custlake.session import scratch_dir, use_utc
+from custlake.session import list_dirs, make_dir, scratch_dir, use_utc
 from custlake.sources.tables import read_raw
 
 CURATED_TABLE = "clientes_unificados"
@@ -28,6 +31,12 @@ _CURATED_DDL = (
     "id_cliente STRING, nome STRING, total_pedidos BIGINT, valor_total DOUBLE, qtde_chamados BIGINT, "
     "ultima_interacao TIMESTAMP, origens STRING, ingestion_date STRING, run_id STRING, ano INT, mes INT"
 )
+PUBLICATION = "publication-"
+BY_FOLDER = "spark.sql.hive.manageFilesourcePartitions"
+
+
+class NoPublicationError(LookupError):
+    """There is no publication to read or to return to."""
 
 
 def curated_path(lake: str) -> str:
@@ -45,20 +54,45 @@ def with_lineage(df: DataFrame, run: snapshots.Run) -> DataFrame:
     })
 
 
+def publications(spark: SparkSession, lake: str) -> list[str]:
+    """Folders of the publications that were not taken back, the current one last."""
+    standing: list[str] = []
+    for entry in list_dirs(spark, f"{curated_path(lake)}/_log"):
+        _, action, *folder = entry.split("_")
+        standing = standing + folder if action == "publish" else standing[:-1]
+    return [f"{curated_path(lake)}/{folder}" for folder in standing]
+
+
+def _log(spark: SparkSession, lake: str, entry: str) -> None:
+    """Add an entry to the log of publications, and point the catalog's table to the current one."""
+    log = f"{curated_path(lake)}/_log"
+    make_dir(spark, f"{log}/{len(list_dirs(spark, log)):09d}_{entry}")
+    register_curated(spark, lake)
+
+
 def register_curated(spark: SparkSession, lake: str) -> None:
-    """Register (or re-point) the catalog table and discover its partitions."""
-    path = curated_path(lake)
-    spark.sql(f"DROP TABLE IF EXISTS {CURATED_TABLE}")
-    spark.sql(
-        f"CREATE TABLE {CURATED_TABLE} ({_CURATED_DDL}) USING parquet "
-        f"PARTITIONED BY (ano, mes) LOCATION '{path}'"
-    )
-    spark.catalog.recoverPartitions(CURATED_TABLE)
+    """Register the catalog's table, or point it to the current publication in one step."""
+    path = publications(spark, lake)[-1]
+    if not spark.catalog.tableExists(CURATED_TABLE):
+        # Partitions are found in the table's folder, so that no list of them has to be switched, too.
+        before = spark.conf.get(BY_FOLDER)
+        spark.conf.set(BY_FOLDER, "false")
+        try:
+            spark.sql(f"CREATE TABLE {CURATED_TABLE} ({_CURATED_DDL}) USING parquet "
+                      f"PARTITIONED BY (ano, mes) LOCATION '{path}'")
+        finally:
+            spark.conf.set(BY_FOLDER, before)
+    else:
+        spark.sql(f"ALTER TABLE {CURATED_TABLE} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(CURATED_TABLE)
 
 
 def read_curated(spark: SparkSession, lake: str) -> DataFrame:
-    """The curated table as last published to ``lake``, whatever the catalog points to."""
-    return spark.read.schema(_CURATED_DDL).parquet(curated_path(lake)).select(*CURATED_COLUMNS)
+    """The current publication of ``lake``, whatever the catalog points to."""
+    standing = publications(spark, lake)
+    if not standing:
+        raise NoPublicationError(f"nothing is published in {lake}")
+    return spark.read.schema(_CURATED_DDL).parquet(standing[-1]).select(*CURATED_COLUMNS)
 
 
 def build_curated(spark: SparkSession, tables_dir: str, run: snapshots.Run | None = None):
@@ -68,10 +102,21 @@ def build_curated(spark: SparkSession, tables_dir: str, run: snapshots.Run | Non
 
 
 def publish(spark: SparkSession, rows: DataFrame, lake: str) -> DataFrame:
-    """Replace the whole curated table with ``rows`` and refresh the catalog."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("ano", "mes").parquet(curated_path(lake)))
-    register_curated(spark, lake)
+    """Make ``rows`` the whole curated table, in place of the current publication."""
+    folder = f"{PUBLICATION}{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").partitionBy("ano", "mes").parquet(f"{curated_path(lake)}/{folder}")
+    _log(spark, lake, f"publish_{folder}")
+    return read_curated(spark, lake)
+
+
+def roll_back(spark: SparkSession, lake: str) -> DataFrame:
+    """Take back the current publication and return to the one before it, without raw data.
+
+    Without an earlier publication this fails and changes nothing.
+    """
+    if len(publications(spark, lake)) < 2:
+        raise NoPublicationError(f"{lake} has no earlier publication to return to")
+    _log(spark, lake, "rollback")
     return read_curated(spark, lake)
 
 
@@ -116,9 +161,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, lake: str) -> Data
     """Move the published table from the previous run to the newest one.
 
     Only customers whose inputs changed are recomputed; the others keep their
-    published values with the new run's lineage.  When the month is unchanged
-    only that partition is rewritten (dynamic overwrite); otherwise the whole
-    table is replaced so the old month disappears.
+    published values with the new run's lineage.
     """
     use_utc(spark)
     old = read_curated(spark, lake)
@@ -136,13 +179,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, lake: str) -> Data
         .join(nc.select(F.col("customer_id").alias("id_cliente")), "id_cliente", "left_semi")
         .select(*CURATED_COLUMNS[:7])
     )
-    final = with_lineage(kept.unionByName(recomputed), new_run).select(*CURATED_COLUMNS).checkpoint()
-    same_month = prev_run.ingestion_date[:7] == new_run.ingestion_date[:7]
-    mode = "dynamic" if same_month else "static"
-    (final.write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy("ano", "mes").parquet(curated_path(lake)))
-    register_curated(spark, lake)
-    return read_curated(spark, lake)
+    return publish(spark, with_lineage(kept.unionByName(recomputed), new_run).select(*CURATED_COLUMNS), lake)
 
 
 def incremental_curated_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:

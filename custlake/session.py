@@ -76,6 +76,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, which other readers see at once or not at all."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -90,6 +96,7 @@ __all__ = [
     "checkpoint_root",
     "list_dirs",
     "local_path",
+    "make_dir",
     "path_exists",
     "scratch_dir",
     "stored",

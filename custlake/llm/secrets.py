@@ -1,7 +1,7 @@
 """Credentials in texts, told apart by how many owners share them.
 
-Patterns find candidates with their exact places.  A value that several owners
-have is a widely copied example; one that stays with its owner looks live.
+Patterns find candidates with their exact places.  A value that several owners or very
+many repositories have is a widely copied example; one that stays with its owner looks live.
 """
 
 from __future__ import annotations
@@ -70,10 +70,11 @@ def _prepared(docs: DataFrame, key: str, text: str, repository: str, owner: str)
         F.col(repository).alias("repository"), F.col(owner).alias("owner"))
 
 
-def judged(docs: DataFrame, max_owners: int = 2) -> DataFrame:
+def judged(docs: DataFrame, max_owners: int = 2, max_repositories: int = 100) -> DataFrame:
     """Candidates with the ``owners`` and ``repositories`` of their value, and ``live``.
 
-    A value is live-looking if at most ``max_owners`` owners have it.  Secrets of
+    A value is live-looking if at most ``max_owners`` owners have it, in at most
+    ``max_repositories`` repositories.  Secrets of
     the kind "mixed" are mere strings of letters and digits: only live ones count.
     """
     found = stored(candidates(docs), "candidates")
@@ -83,14 +84,14 @@ def judged(docs: DataFrame, max_owners: int = 2) -> DataFrame:
             F.count_distinct("owner").alias("owners")), "owners")
     return (
         found.withColumn("value", F.sha2("secret", 256)).join(shared, "value")
-        .withColumn("live", F.col("owners") <= max_owners)
+        .withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
         .where(F.col("kind").isin(*BASE) | F.col("live"))
     )
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
                  repository: str = "doc_id", owner: str = "source",
-                 max_owners: int = 2) -> DataFrame:
+                 max_owners: int = 2, max_repositories: int = 100) -> DataFrame:
     """The secrets of every row: ``key`` and ``secrets``, a list ordered by start, then kind.
 
     Each has kind, start, stop (exclusive, both in characters), live, owners and
@@ -99,7 +100,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
     repository is not counted.
     """
     rows = _prepared(docs, key, text, repository, owner)
-    lists = judged(rows, max_owners).groupBy(*DOC).agg(F.array_sort(F.collect_list(F.struct(
+    lists = judged(rows, max_owners, max_repositories).groupBy(*DOC).agg(F.array_sort(F.collect_list(F.struct(
         "start", "rank", "stop", "kind", "live", "owners", "repositories"))).alias("secrets"))
     rows = rows.select(F.col("doc").alias("__key"), F.col("digest").alias("__hash"))
     return _with(rows, lists).select(F.col("__key").alias(key), F.coalesce(
@@ -108,9 +109,9 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def redact_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    repository: str = "doc_id", owner: str = "source", max_owners: int = 2,
-                   mark: str = "[secret]") -> DataFrame:
+                   max_repositories: int = 100, mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of each live-looking secret; copied examples stay."""
-    found = judged(_prepared(docs, key, text, repository, owner), max_owners).where("live")
+    found = judged(_prepared(docs, key, text, repository, owner), max_owners, max_repositories).where("live")
     earlier = Window.partitionBy(*DOC).orderBy("start", "stop", "rank") \
         .rowsBetween(Window.unboundedPreceding, -1)
     cuts = (

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from llm_rows import documents
+from pyspark.sql import functions as F
 
+from custlake.llm import line_dedup
 from custlake.llm.line_dedup import delete_repeated_lines
 
 
@@ -39,7 +42,10 @@ def brute_force(texts, min_words):
     return out
 
 
-def test_random_runs_match_brute_force(spark):
+@pytest.mark.parametrize("collide", [False, True])
+def test_random_runs_match_brute_force(spark, monkeypatch, collide):
+    if collide:  # most fingerprints are then shared by lines that differ
+        monkeypatch.setattr(line_dedup, "fingerprint", lambda line: F.pmod(F.xxhash64(line), F.lit(3)))
     rng = random.Random(5)
     lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(25)]
     texts = [None, "", "\n\n", "one line"]
@@ -68,3 +74,10 @@ def test_repeated_rows_null_keys_and_no_rows(spark):
     assert sorted((str(r.doc_id), r.text) for r in both.collect()) == [
         ("0", ""), ("0", ""), ("None", passage)]
     assert delete_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_far_fewer_fingerprints_than_lines_are_kept(spark):
+    rng = random.Random(6)
+    text = "\n".join(" ".join(rng.choices("abcdefghij", k=5)) for _ in range(2000))
+    docs = documents(spark, [text]).selectExpr("doc_id doc", "xxhash64(text) digest", "text")
+    assert 200 < line_dedup.fingerprints(docs, 50).count() < 500

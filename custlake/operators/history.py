@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from custlake.functions.times import parse_local_time, run_instant
+from custlake.functions.search import trimmed
 from custlake.operators import snapshots
 from custlake.sources.tables import BY_TABLE, DATASETS, RUN_COLUMNS
 
@@ -234,7 +235,7 @@ def orphan_references(customers: DataFrame, referrers: dict[str, DataFrame]) ->
     parts = []
     for name, df in referrers.items():
         per_id = df.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-        folded = F.lower(F.regexp_replace("customer_id", r"^\s+|\s+$", ""))
+        folded = F.lower(trimmed("customer_id"))
         j = (
             per_id.join(known, per_id.customer_id == known.id, "left")
             .join(fix, folded == fix.fid, "left")

@@ -137,8 +137,10 @@ def flattened_columns(doc: F.Column) -> list[F.Column]:
     raw_events = field("events")
     variant_events = F.try_variant_get(F.try_parse_json(doc), "$.events", "variant")
     events = (
-        F.when(raw_events.isNull() | raw_events.isin("", "{}", "[]"), F.lit("[]"))
+        F.when(raw_events.isNull() | (raw_events == ""), F.lit("[]"))
+        # A text that reads like an empty list is still a text.
         .when(F.schema_of_variant(variant_events) == "STRING", F.to_json(variant_events))
+        .when(raw_events == "{}", F.lit("[]"))
         .otherwise(raw_events)
     )
     order_id = field("related.order_id")

@@ -208,10 +208,11 @@ def test_event_text_has_to_be_one_whole_json_value(spark):
 
 
 def test_flattened_events_stay_valid_json(spark):
-    docs = ['{"events":"[call back"}', '{"events":{"ts":"a"}}', '{"events":null}', '{"events":[]}', "{}"]
+    docs = ['{"events":"[call back"}', '{"events":{"ts":"a"}}', '{"events":null}', '{"events":[]}', "{}",
+            '{"events":"[]"}', '{"events":"{}"}', '{"events":""}', '{"events":{}}']
     rows = spark.createDataFrame([(d,) for d in docs], "document_json string")
     got = [json.loads(r.events) for r in support.document_flatten(rows).select("events").collect()]
-    assert got == ["[call back", {"ts": "a"}, [], [], []]
+    assert got == ["[call back", {"ts": "a"}, [], [], [], "[]", "{}", [], []]
 
 
 def test_values_are_landed_as_text(spark, tmp_path):

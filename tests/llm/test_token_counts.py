@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from functools import lru_cache
 
 import pytest
 from llm_rows import documents
@@ -22,6 +23,7 @@ def texts():
     return [None, "", "\n", *[" ".join(rng.choices(words, k=40)) for _ in range(40)]]
 
 
+@lru_cache(maxsize=None)
 def offsets(text):
     own = Tokenizer.from_file(os.path.join(os.path.dirname(RANKS), "byte_bpe_50k.json"))
     return own.encode(text or "", add_special_tokens=False).offsets

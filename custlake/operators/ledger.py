@@ -91,9 +91,9 @@ def order_ref() -> F.Column:
     return F.when(ref != "", ref.try_cast("bigint"))
 
 
-def ledger_order_match(ledger: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per order, debit entries and exact debited/credited sums found by order reference."""
-    refs = (
+def by_order_ref(ledger: DataFrame) -> DataFrame:
+    """Debit entries and exact sums of both types for each order that entries refer to."""
+    return (
         ledger.select(order_ref().alias("order_id"), "entry_type", "amount")
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -103,6 +103,25 @@ def ledger_order_match(ledger: DataFrame, orders: DataFrame) -> DataFrame:
             _typed_sum(CREDIT).alias("cred"),
         )
     )
+
+
+def refund_review(returns: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Whether refunds and ledger credits of each returned order exceed what was paid for it."""
+    none = F.lit(0).cast(MONEY)
+    back = returns.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("returns"), F.coalesce(F.sum(F.col("refund").cast(MONEY)), none).alias("ref"))
+    j = back.join(by_order_ref(ledger), "order_id", "left")
+    paid, credited = F.coalesce("deb", none), F.coalesce("cred", none)
+    state = F.when(F.coalesce("debit_entries", F.lit(0)) == 0, F.lit("unpaid")).when(
+        F.col("ref") + credited > paid, F.lit("over")).otherwise(F.lit("covered"))
+    return j.select(
+        "order_id", "returns", F.col("ref").cast("double").alias("refunds"),
+        paid.cast("double").alias("paid"), credited.cast("double").alias("credited"), state.alias("state"))
+
+
+def ledger_order_match(ledger: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order, debit entries and exact debited/credited sums found by order reference."""
+    refs = by_order_ref(ledger)
     j = orders.select("order_id", "total", "status").join(refs, "order_id", "left")
     n_deb = F.coalesce(F.col("debit_entries"), F.lit(0)).cast("bigint")
     deb = F.coalesce(F.col("deb"), F.lit(0).cast(MONEY))

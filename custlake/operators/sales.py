@@ -153,6 +153,22 @@ def sku_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     return totals.join(best, "sku", "left")
 
 
+def complaint_rates(items: DataFrame, tickets: DataFrame, returns: DataFrame) -> DataFrame:
+    """Share of each SKU's orders that some ticket or some return refers to.
+
+    An order counts once for every SKU it holds.  Without any order id the rates are null.
+    """
+    troubled = tickets.select("order_id", F.lit(True).alias("ticket"), F.lit(False).alias("back")).unionByName(
+        returns.select("order_id", F.lit(False).alias("ticket"), F.lit(True).alias("back"))
+    ).where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.max("ticket").alias("ticket"), F.max("back").alias("back"))
+    g = items.select("sku", "order_id").distinct().join(troubled, "order_id", "left").groupBy("sku").agg(
+        F.count("order_id").alias("orders"), F.count_if("ticket").alias("ticket_orders"),
+        F.count_if("back").alias("return_orders"))
+    return g.select("*", F.try_divide("ticket_orders", "orders").alias("ticket_rate"),
+                    F.try_divide("return_orders", "orders").alias("return_rate"))
+
+
 def product_name_variants(items: DataFrame) -> DataFrame:
     names = items.select("sku", "product_name").distinct()
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlake.operators import snapshots
 from custlake.session import checkpoint_root, use_utc
-from custlake.sources.tables import read_raw
+from custlake.sources.tables import read_raw, table_path
 
 
 def newest(spark: SparkSession, tables_dir: str, table: str, required=None) -> DataFrame:
@@ -23,6 +23,11 @@ def every_run(spark: SparkSession, tables_dir: str, table: str, required=None) -
     return read_raw(spark, tables_dir, table, required)
 
 
+def returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All return requests; the support store keeps one document for each, without runs."""
+    return use_utc(spark).read.parquet(table_path(tables_dir, "support_returns"))
+
+
 def latest_sql(table: str) -> str:
     return snapshots.duck_latest(table)
 

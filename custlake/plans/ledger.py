@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlake.functions.times import duck_time
 from custlake.operators import ledger as L
-from custlake.plans.common import latest_sql, newest
+from custlake.plans.common import latest_sql, newest, returns
 from custlake.session import scratch_dir
 
 
@@ -37,6 +37,11 @@ def ledger_order_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refund_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned orders with what was paid, credited and refunded, and whether that is too much."""
+    return L.refund_review(returns(spark, tables_dir), newest(spark, tables_dir, "finance_ledger"))
+
+
 def double_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger entries booked more than once under different ids."""
     return L.double_postings(newest(spark, tables_dir, "finance_ledger"))
@@ -118,6 +123,26 @@ SELECT order_id, total, debit_entries, deb::DOUBLE AS debited, cred::DOUBLE AS c
 FROM j
 """
 
+REFUND_REVIEW_SQL = f"""
+WITH e AS (
+  SELECT TRY_CAST(nullif(regexp_extract(description, '(\\d{{6,}})', 1), '') AS BIGINT) AS order_id,
+         entry_type, amount::DECIMAL(18,2) AS amount FROM {_L}
+), g AS (
+  SELECT order_id, count(*) FILTER (WHERE entry_type = 'DEBIT') AS debits,
+    sum(amount) FILTER (WHERE entry_type = 'DEBIT') AS paid,
+    sum(amount) FILTER (WHERE entry_type = 'CREDIT') AS credited
+  FROM e GROUP BY order_id
+), r AS (
+  SELECT order_id, count(*) AS returns, coalesce(sum(refund), 0) AS refunds FROM support_returns GROUP BY order_id
+), j AS (
+  SELECT r.*, coalesce(debits, 0) AS debits, coalesce(paid, 0) AS paid, coalesce(credited, 0) AS credited
+  FROM r LEFT JOIN g ON r.order_id = g.order_id
+)
+SELECT order_id, returns, refunds::DOUBLE AS refunds, paid::DOUBLE AS paid, credited::DOUBLE AS credited,
+  CASE WHEN debits = 0 THEN 'unpaid' WHEN refunds + credited > paid THEN 'over' ELSE 'covered' END AS state
+FROM j
+"""
+
 DOUBLE_POSTINGS_SQL = f"""
 WITH g AS (
   SELECT customer_id, entry_ts, entry_type, amount, description, count(*) AS copies,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custlake.operators import sales
-from custlake.plans.common import latest_sql, newest
+from custlake.plans.common import latest_sql, newest, returns
 from custlake.session import scratch_dir
 
 FACTS_TABLE = "order_line_facts"
@@ -48,6 +48,12 @@ def sku_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def product_complaint_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU, the share of orders that led to a support ticket or a return."""
+    return sales.complaint_rates(newest(spark, tables_dir, "sales_order_items"),
+                                 newest(spark, tables_dir, "support_tickets"), returns(spark, tables_dir))
+
+
 def product_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SKUs sold under more than one product name text."""
     return sales.product_name_variants(newest(spark, tables_dir, "sales_order_items"))
@@ -158,6 +164,19 @@ SELECT sku, count(*) AS lines, sum(quantity) AS units,
 FROM l JOIN b USING (sku) GROUP BY sku
 """
 
+PRODUCT_COMPLAINT_RATES_SQL = f"""
+WITH l AS (SELECT DISTINCT sku, order_id FROM {_I}),
+g AS (
+  SELECT sku, count(order_id) AS orders,
+    count(*) FILTER (WHERE order_id IN (SELECT order_id FROM {latest_sql('support_tickets')}
+                                        WHERE order_id IS NOT NULL)) AS ticket_orders,
+    count(*) FILTER (WHERE order_id IN (SELECT order_id FROM support_returns
+                                        WHERE order_id IS NOT NULL)) AS return_orders
+  FROM l GROUP BY sku
+)
+SELECT *, ticket_orders / nullif(orders, 0) AS ticket_rate, return_orders / nullif(orders, 0) AS return_rate FROM g
+"""
+
 PRODUCT_NAME_VARIANTS_SQL = f"""
 SELECT sku, list_sort(list(DISTINCT product_name)) AS names,
        count(DISTINCT product_name) AS variants,

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from custlake.functions.events import parse_events
 from custlake.functions.times import parse_local_time, parse_time
 
-# Looked-up tables are split into this many folders by customer.
-PARTS = 256
-
 
 def _activities(rows: DataFrame, activity: str, record_id: str, at: Column,
                 amount: str | None = None, detail: str | None = None) -> DataFrame:
@@ -45,28 +42,3 @@ def activity_feed(customers: DataFrame, orders: DataFrame, ledger: DataFrame, ti
                           F.try_to_timestamp("created_at", F.lit("yyyy-MM-dd")))
     known = customers.select("customer_id")
     return signups.where("customer_id IS NOT NULL").unionByName(done.join(known, "customer_id", "left_semi"))
-
-
-def part_of(customer_id: Column) -> Column:
-    """The folder in which a table split by customer keeps a customer."""
-    return F.pmod(F.xxhash64(customer_id), F.lit(PARTS)).cast("int")
-
-
-def write_by_customer(rows: DataFrame, path: str, then_by: str) -> None:
-    """Write a table in which one customer's rows are found without reading the others'.
-
-    Customers are dealt to folders by a hash and sorted within them, so a lookup opens
-    one folder and skips the row groups whose range of ids, or Bloom filter, rules the
-    customer out.  Tasks take ranges of customer and ``then_by``, so the rows of a very
-    busy customer are shared out among several.
-    """
-    order = ["part", "customer_id", then_by]
-    rows.withColumn("part", part_of(F.col("customer_id"))).repartitionByRange(*order) \
-        .sortWithinPartitions(*order).write.mode("errorifexists").partitionBy("part") \
-        .option("parquet.bloom.filter.enabled#customer_id", "true").parquet(path)
-
-
-def of_customer(table: DataFrame, customer_id: str) -> DataFrame:
-    """One customer's rows of a table written by :func:`write_by_customer`."""
-    part = table.sparkSession.range(1).select(part_of(F.lit(customer_id))).first()[0]
-    return table.where((F.col("part") == part) & (F.col("customer_id") == customer_id)).drop("part")

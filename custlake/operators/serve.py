@@ -8,12 +8,15 @@ term matching most customers still moves only k rows per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from custlake.functions.search import InvalidSearchTerm, clean_term, name_matches
 from custlake.functions.times import millis_text
+from custlake.operators import name_index
 from custlake.operators.ledger import CREDIT, DEBIT
 from custlake.operators.unify import MONEY, Contribution, exact_sum, widen
 
@@ -45,7 +48,23 @@ def search(unified: DataFrame, term: str | None, k: int = TOP_K, more: tuple[str
 
 def batch_search(unified: DataFrame, terms: list[str], k: int = TOP_K) -> DataFrame:
     """Many searches in one job, each with its own top k; bad terms give an error row."""
-    spark = unified.sparkSession
+    def compare(good: DataFrame) -> DataFrame:
+        # The term list is a parameter of the job, so broadcasting it is bounded by
+        # what the caller passes, not by the data.
+        return unified.select("id_cliente", "nome", "valor_total").join(
+            F.broadcast(good), name_matches(F.col("nome"), F.col("cleaned")))
+
+    return top_of_each(unified.sparkSession, terms, compare, k)
+
+
+def indexed_search(spark: SparkSession, index: str, terms: list[str], k: int = TOP_K) -> DataFrame:
+    """The same answers as :func:`batch_search`, from a written index of names."""
+    return top_of_each(spark, terms, lambda good: name_index.find(spark, index, good), k)
+
+
+def top_of_each(spark: SparkSession, terms: list[str], find: Callable[[DataFrame], DataFrame],
+                k: int = TOP_K) -> DataFrame:
+    """The k highest spenders that ``find`` returns for each term, given rows of term and cleaned."""
     seen, good, bad = set(), [], []
     for t in terms:
         if t in seen:
@@ -59,12 +78,7 @@ def batch_search(unified: DataFrame, terms: list[str], k: int = TOP_K) -> DataFr
     errors = spark.createDataFrame([(t, 0, None, None, True) for (t,) in bad], schema)
     if not good:
         return errors
-    # The term list is a parameter of the job, so broadcasting it is bounded by
-    # what the caller passes, not by the data.
-    term_df = F.broadcast(spark.createDataFrame(good, "term string, cleaned string"))
-    hits = unified.select("id_cliente", "nome", "valor_total").join(
-        term_df, name_matches(F.col("nome"), F.col("cleaned"))
-    )
+    hits = find(spark.createDataFrame(good, "term string, cleaned string"))
     w = Window.partitionBy("term").orderBy(*spend_order())
     ranked = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     found = ranked.select(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from custlake.functions.events import duck_events
 from custlake.functions.times import duck_time
-from custlake.operators import feed
+from custlake.operators.feed import activity_feed
+from custlake.operators.lookup import rows_of_key, write_by_key
 from custlake.plans.common import latest_sql, newest, returns
 from custlake.session import scratch_dir, use_utc
 
@@ -26,15 +27,15 @@ def customer_activity_feed(spark: SparkSession, tables_dir: str, target: str | N
     It goes to ``target``, by default a new folder under the checkpoint root.
     """
     names = ("finance_customers", "sales_orders", "finance_ledger", "support_tickets")
-    rows = feed.activity_feed(*[newest(spark, tables_dir, t) for t in names], returns(spark, tables_dir))
+    rows = activity_feed(*[newest(spark, tables_dir, t) for t in names], returns(spark, tables_dir))
     target = target or scratch_dir(spark, "feed")
-    feed.write_by_customer(rows, target, "occurred_at")
+    write_by_key(rows, target, "customer_id", "occurred_at")
     return read_feed(spark, target).drop("part")
 
 
 def customer_activities(spark: SparkSession, path: str, customer_id: str) -> DataFrame:
     """What one customer did, newest first, from a written feed."""
-    return feed.of_customer(read_feed(spark, path), customer_id).orderBy(
+    return rows_of_key(read_feed(spark, path), "customer_id", customer_id).orderBy(
         F.col("occurred_at").desc_nulls_last(), "activity", "record_id")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custlake.operators import serve as SV
+from custlake.operators.name_index import write_index
 from custlake.plans.common import latest_sql, newest
 from custlake.plans.publish import read_curated
 from custlake.plans.unify import UNIFIED_CUSTOMERS_SQL, unified_customers
@@ -32,6 +33,18 @@ def batch_customer_search(spark: SparkSession, tables_dir: str, terms=DEFAULT_TE
     return SV.batch_search(unified_customers(spark, tables_dir), list(terms))
 
 
+def indexed_customer_search(spark: SparkSession, tables_dir: str, terms=DEFAULT_TERMS,
+                            index: str | None = None) -> DataFrame:
+    """Index the names of the unified customers, then answer many searches from the index.
+
+    The index is written to ``index``, by default a new folder under the checkpoint root;
+    :func:`custlake.operators.serve.indexed_search` answers further terms from it.
+    """
+    index = index or scratch_dir(spark, "names")
+    write_index(unified_customers(spark, tables_dir).select("id_cliente", "nome", "valor_total"), index)
+    return SV.indexed_search(spark, index, list(terms))
+
+
 def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 customers with the highest total spend."""
     return SV.top_by_spend(unified_customers(spark, tables_dir))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from custlake.operators import feed, ledger
+from custlake.operators import ledger
+from custlake.operators.lookup import write_by_key
 from custlake.plans import archive
 from custlake.plans.feed import customer_activities
 from custlake.session import list_dirs, scratch_dir
@@ -62,7 +63,7 @@ def test_one_customer_is_read_from_one_folder(spark):
         F.when(F.col("id") % 2 == 0, "busy").otherwise(F.concat(F.lit("c"), F.col("id") % 500)).alias("customer_id"),
         F.timestamp_seconds("id").alias("occurred_at"), F.lit("order").alias("activity"),
         F.col("id").cast("string").alias("record_id"), F.lit(1.0).alias("amount"), F.lit(None).cast("string").alias("detail"))
-    feed.write_by_customer(rows, path, "occurred_at")
+    write_by_key(rows, path, "customer_id", "occurred_at")
     assert spark.read.parquet(path).count() == 4000
     for customer, count in (("busy", 2000), ("c7", 8), ("nobody", 0)):
         found = customer_activities(spark, path, customer)

@@ -1,4 +1,4 @@
-"""Publishing the curated customer table: full publish, rollback, preview and incremental refresh.
+"""Publishing the curated customer table: full publish, rollback and preview.
 
 Every publication of ``clientes_unificados`` is written whole to a new folder under
 ``{lake}/curated/clientes_unificados``, partitioned by ``ano``/``mes``.  Only then does an
@@ -12,15 +12,12 @@ lake decides how long they are kept.  One publisher at a time is assumed.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.operators import snapshots, unify
 from custlake.plans.unify import UNIFIED_CUSTOMERS_SQL, aligned_inputs
 from custlake.session import list_dirs, make_dir, scratch_dir, use_utc
-from custlake.sources.tables import read_raw
 
 CURATED_TABLE = "clientes_unificados"
 CURATED_COLUMNS = [
@@ -137,60 +134,6 @@ def table_preview(spark: SparkSession, tables_dir: str, n: int = 10, lake: str |
     return curated_publish(spark, tables_dir, lake).orderBy(F.col("id_cliente").asc_nulls_first()).limit(n)
 
 
-def _changed_customers(prev: tuple, new: tuple) -> DataFrame:
-    """Customer ids whose unified row can differ between two runs' inputs.
-
-    Each row that the unified view reads counts as two 64-bit hashes, added for
-    the new run and subtracted for the old one.  Unchanged rows cancel out in one
-    aggregate over both runs, whose partial sums absorb busy customers.
-    """
-    columns = (["full_name"], ["total"], ["created_at", "updated_at", "events_json"])
-    signed = []
-    for sign, tables in ((-1, prev), (1, new)):
-        for i, (df, cols) in enumerate(zip(tables, columns)):
-            # A null adds nothing to a hash, so whether it is there is hashed too.
-            row = [F.lit(i), *cols, *[F.col(c).isNull() for c in cols]]
-            signed.append(df.select("customer_id", *[
-                (F.xxhash64(F.lit(seed), *row).cast("decimal(20,0)") * sign).alias(f"h{seed}") for seed in (1, 2)]))
-    sums = reduce(DataFrame.unionByName, signed).where(F.col("customer_id").isNotNull()).groupBy(
-        "customer_id").agg(F.sum("h1").alias("h1"), F.sum("h2").alias("h2"))
-    return sums.where("h1 != 0 OR h2 != 0").select("customer_id")
-
-
-def incremental_refresh(spark: SparkSession, tables_dir: str, lake: str) -> DataFrame:
-    """Move the published table from the previous run to the newest one.
-
-    Only customers whose inputs changed are recomputed; the others keep their
-    published values with the new run's lineage.
-    """
-    use_utc(spark)
-    old = read_curated(spark, lake)
-    prev_run = snapshots.Run(*old.select("ingestion_date", "run_id").first())
-    new_run, nc, no, nt = aligned_inputs(spark, tables_dir)
-    _, pc, po, pt = aligned_inputs(spark, tables_dir, prev_run)
-    changed = _changed_customers((pc, po, pt), (nc, no, nt)).checkpoint()
-    recomputed = unify.unify_customers(
-        nc.join(changed, "customer_id", "left_semi"),
-        no.join(changed, "customer_id", "left_semi"),
-        nt.join(changed, "customer_id", "left_semi"),
-    )
-    kept = (
-        old.join(changed, old.id_cliente == changed.customer_id, "left_anti")
-        .join(nc.select(F.col("customer_id").alias("id_cliente")), "id_cliente", "left_semi")
-        .select(*CURATED_COLUMNS[:7])
-    )
-    return publish(spark, with_lineage(kept.unionByName(recomputed), new_run).select(*CURATED_COLUMNS), lake)
-
-
-def incremental_curated_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
-    """Publish the run before the newest, then refresh it incrementally to the newest run."""
-    lake = lake or scratch_dir(spark, "lake")
-    prev = snapshots.previous_run(read_raw(spark, tables_dir, "finance_customers"))
-    _, rows = build_curated(spark, tables_dir, prev)
-    publish(spark, rows, lake)
-    return incremental_refresh(spark, tables_dir, lake)
-
-
 def _curated_sql() -> str:
     from custlake.operators.snapshots import DUCK_NEWEST
 
@@ -204,5 +147,4 @@ FROM u CROSS JOIN n
 
 
 CURATED_PUBLISH_SQL = _curated_sql()
-INCREMENTAL_CURATED_REFRESH_SQL = CURATED_PUBLISH_SQL
 TABLE_PREVIEW_SQL = f"SELECT * FROM ({CURATED_PUBLISH_SQL}) ORDER BY id_cliente LIMIT 10"

@@ -95,7 +95,11 @@ def parse_archive(content: bytes) -> Iterator[tuple]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record in a folder of uncompressed archives, with its payload as binary."""
+    """Every record in a folder of uncompressed archives, with its payload as binary.
+
+    Spark bounds the bytes of what it sends to a Python worker at once, so archives of
+    the size written here come a few at a time.
+    """
     names = [*FIELDS, "payload"]
     types = [*[pa.string()] * len(FIELDS), pa.binary()]
 
@@ -116,7 +120,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
                 yield batch(rows)
 
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")  # an archive at a time
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("content")
     return files.mapInArrow(run, ", ".join([*(f"{f} string" for f in FIELDS), "payload binary"]))
 

@@ -19,7 +19,7 @@ from datetime import datetime, timezone
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +69,15 @@ def run_folders(spark: SparkSession, root: str) -> list[Run]:
         for run in list_dirs(spark, f"{root}/{day}") if run.startswith("run_id="))
 
 
+def findable(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose files tell which customers they hold, so that a search for one skips most row groups.
+
+    Bloom filters are as large as the customers in a row group need, up to 1 MB.
+    """
+    return rows.write.options(**{
+        "parquet.bloom.filter.enabled#customer_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"})
+
+
 def contents(df: DataFrame) -> list[Column]:
     """Aggregates that tell what a dataset holds, whatever its order and files: rows, checksum.
 
@@ -92,7 +101,7 @@ def write_dataset(spark: SparkSession, lake: str, table: str, run: Run, df: Data
     obs = Observation(f"rows_{ds.source}_{ds.entity}")
     out = df.drop(*RUN_COLUMNS).observe(obs, *contents(df))
     # Each task keeps the source's order, which also makes Parquet's min/max statistics selective.
-    out.sortWithinPartitions(ds.order).write.mode("errorifexists").parquet(f"{lake}/{dataset_key(table, run)}")
+    findable(out.sortWithinPartitions(ds.order)).mode("errorifexists").parquet(f"{lake}/{dataset_key(table, run)}")
     return int(obs.get["rows"]), obs.get["checksum"]
 
 
@@ -154,7 +163,7 @@ def layout_lake(spark: SparkSession, tables_dir: str, lake: str, with_manifests:
     counts: dict[Run, list[tuple]] = {}
     for d in DATASETS:
         df = read_raw(spark, tables_dir, d.table, every_column=True)
-        df.write.mode("errorifexists").partitionBy(*RUN_COLUMNS).parquet(dataset_root(lake, d.table))
+        findable(df).mode("errorifexists").partitionBy(*RUN_COLUMNS).parquet(dataset_root(lake, d.table))
         if with_manifests:
             for date, run_id, rows, checksum in df.groupBy(*RUN_COLUMNS).agg(*contents(df)).collect():
                 run = Run(date, run_id)
@@ -180,7 +189,7 @@ def land_runs(spark: SparkSession, tables_dir: str, lake: str, tables: list[str]
         for t, df in raw.items():
             folder, rows = dataset_key(t, run), snapshots.at_run(df, run).drop(*RUN_COLUMNS)
             if not path_exists(spark, f"{lake}/{folder}_SUCCESS"):
-                rows.write.mode("append").parquet(f"{lake}/{folder}")
+                findable(rows).mode("append").parquet(f"{lake}/{folder}")
             count, checksum = rows.agg(*contents(rows)).first()
             entries.append((BY_TABLE[t].source, BY_TABLE[t].entity, count, folder, checksum))
         write_manifest(spark, lake, run, entries)

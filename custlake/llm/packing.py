@@ -83,28 +83,37 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY, most: int = 65_536) -> DataFrame:
     """``pieces``, with the sequence that holds each and its offset there.
 
     Only ``length`` is read, which must not exceed ``capacity``; other columns are
     carried along.  Spark deals the rows evenly, whatever they hold, to ``groups``
-    groups, each packed by a task of its own.
+    groups, each packed by a task of its own.  A group of more than about ``most`` pieces, as
+    books make it, is packed in several parts, so that a task never holds more.
     """
     names = pieces.columns
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
+    def packed(parts: list[pa.RecordBatch], first: int) -> pa.Table:
         table = pa.Table.from_batches(parts)
         lengths = table["length"].to_numpy()
         order = np.argsort(-lengths, kind="stable")
         bins, offsets = first_fit(lengths[order].tolist(), capacity)
-        group = TaskContext.get().partitionId() << 40
-        packed = table.take(pa.array(order))
-        packed = packed.append_column("sequence_id", pa.array(np.array(bins, np.int64) + group))
-        packed = packed.append_column("offset", pa.array(offsets, pa.int64()))
-        yield from packed.to_batches(max_chunksize=10_000)
+        return table.take(pa.array(order)).append_column(
+            "sequence_id", pa.array(np.array(bins, np.int64) + first)
+        ).append_column("offset", pa.array(offsets, pa.int64()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
+        parts, count = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                parts.append(batch)
+                count += batch.num_rows
+            if count >= most:
+                yield from packed(parts, first).to_batches(max_chunksize=10_000)
+                parts, count, first = [], 0, first + count  # there are no more bins than pieces
+        if parts:
+            yield from packed(parts, first).to_batches(max_chunksize=10_000)
 
     schema = pieces.select(*names).schema.add("sequence_id", "long").add("offset", "long")
     return pieces.repartition(groups).mapInArrow(run, schema)
@@ -128,9 +137,13 @@ def pack_documents(docs: DataFrame, ranks: str, key: str = "doc_id", text: str =
 
 
 def sequences(packed: DataFrame, capacity: int = CAPACITY, padding: int = END_OF_TEXT) -> DataFrame:
-    """The padded ids of each sequence, from pieces packed with their ids."""
+    """The ids of each sequence, from pieces packed with their ids.
+
+    They are padded to ``capacity``, but for sequences whose length is a power of two.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     text = F.aggregate(parts["ids"], F.lit(b""), lambda a, x: F.concat(a, x))
     pad = F.lit(padding.to_bytes(4, "little") * capacity)
+    size = F.when(F.bit_count(F.sum("length")) == 1, F.sum("length")).otherwise(capacity).cast("int")
     return packed.groupBy("sequence_id").agg(
-        F.substring(F.concat(text, pad), 1, 4 * capacity).alias("ids"), F.sum("length").alias("used"))
+        F.substring(F.concat(text, pad), F.lit(1), 4 * size).alias("ids"), F.sum("length").alias("used"))

@@ -54,10 +54,38 @@ def test_every_id_lies_in_one_piece(spark):
     full = {r.sequence_id: r for r in packing.sequences(packed).collect()}
     for name, parts in held.items():
         want = b"".join(p[2] for p in parts)
-        assert full[name].ids == want.ljust(4 * packing.CAPACITY, b"\0")
+        used = len(want) // 4
+        assert full[name].ids == (want if used & (used - 1) == 0 else want.ljust(4 * packing.CAPACITY, b"\0"))
         assert full[name].used * 4 == len(want)
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    pieces = spark.createDataFrame([(1, 0, 3, b"abcdabcdabcd"), (2, 0, 1, b"abcd"), (2, 1, 3, b"efghefghefgh")],
+                                   "sequence_id long, offset long, length long, ids binary")
+    found = {r.sequence_id: bytes(r.ids) for r in packing.sequences(pieces, capacity=6).collect()}
+    assert found == {1: b"abcd" * 3 + b"\0" * 12, 2: b"abcd" + b"efgh" * 3}
+
+
+def test_a_large_group_is_packed_in_parts(spark):
+    pieces = spark.range(1000).selectExpr("id", "id % 10 + 1 AS length")
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "50")
+    try:
+        rows = packing.pack(pieces, 1, capacity=10, most=100).collect()
+    finally:
+        spark.conf.set(limit, before)
+    held = {}
+    for r in rows:
+        held.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert sorted(r.id for r in rows) == list(range(1000))
+    for parts in held.values():
+        parts.sort()
+        assert [p[0] for p in parts] == np.cumsum([0, *[p[1] for p in parts]])[:-1].tolist()
+        assert sum(p[1] for p in parts) <= 10
+    assert len(held) <= 5500 / 10 + 10 * 3  # each part may leave a few sequences unfilled
+
+
 def test_no_rows_and_repeated_rows(spark):
     docs = documents(spark, ["one two"])
     assert packing.pack_documents(docs.limit(0), RANKS).count() == 0

@@ -27,7 +27,7 @@ from custlake.functions import normalize
 from custlake.operators import snapshots
 from custlake.operators.snapshots import Run
 from custlake.operators.unify import unify_customers
-from custlake.session import list_dirs, path_exists, scratch_dir, use_utc
+from custlake.session import has_files, list_dirs, path_exists, scratch_dir, use_utc
 from custlake.sources.documents import read_ticket_documents
 from custlake.sources.tables import BY_TABLE, DATASETS, RUN_COLUMNS, read_raw, table_path
 
@@ -92,7 +92,8 @@ def contents(df: DataFrame) -> list[Column]:
     return [F.count(F.lit(1)).alias("rows"), F.concat_ws(":", *sums).alias("checksum")]
 
 
-def write_dataset(spark: SparkSession, lake: str, table: str, run: Run, df: DataFrame) -> tuple[int, str]:
+def write_dataset(spark: SparkSession, lake: str, table: str, run: Run, df: DataFrame,
+                  mode: str = "errorifexists") -> tuple[int, str]:
     """Write one dataset's copy under its run folder; returns its rows and its checksum.
 
     Both come from an observation during the write, with no extra pass.
@@ -101,7 +102,7 @@ def write_dataset(spark: SparkSession, lake: str, table: str, run: Run, df: Data
     obs = Observation(f"rows_{ds.source}_{ds.entity}")
     out = df.drop(*RUN_COLUMNS).observe(obs, *contents(df))
     # Each task keeps the source's order, which also makes Parquet's min/max statistics selective.
-    findable(out.sortWithinPartitions(ds.order)).mode("errorifexists").parquet(f"{lake}/{dataset_key(table, run)}")
+    findable(out.sortWithinPartitions(ds.order)).mode(mode).parquet(f"{lake}/{dataset_key(table, run)}")
     return int(obs.get["rows"]), obs.get["checksum"]
 
 
@@ -178,7 +179,8 @@ def land_runs(spark: SparkSession, tables_dir: str, lake: str, tables: list[str]
     """Land the runs of some raw tables that ``lake`` does not hold yet, oldest first.
 
     Each run is given to the caller once it is complete, before the next one is
-    begun.  A dataset that an interrupted call had finished is not written again.
+    begun.  A dataset that an interrupted call had finished is not written again; one
+    that it had left half-written is refused.
     """
     use_utc(spark)
     raw = {t: read_raw(spark, tables_dir, t, every_column=True) for t in tables}
@@ -188,9 +190,13 @@ def land_runs(spark: SparkSession, tables_dir: str, lake: str, tables: list[str]
         entries = []
         for t, df in raw.items():
             folder, rows = dataset_key(t, run), snapshots.at_run(df, run).drop(*RUN_COLUMNS)
-            if not path_exists(spark, f"{lake}/{folder}_SUCCESS"):
-                findable(rows).mode("append").parquet(f"{lake}/{folder}")
-            count, checksum = rows.agg(*contents(rows)).first()
+            if path_exists(spark, f"{lake}/{folder}_SUCCESS"):
+                count, checksum = rows.agg(*contents(rows)).first()
+            elif has_files(spark, f"{lake}/{folder}"):
+                raise RunExistsError(f"{lake}/{folder} holds part of a dataset from a write that stopped; "
+                                     "move it away, so that its rows don't land twice")
+            else:
+                count, checksum = write_dataset(spark, lake, t, run, rows, mode="append")
             entries.append((BY_TABLE[t].source, BY_TABLE[t].entity, count, folder, checksum))
         write_manifest(spark, lake, run, entries)
         yield run

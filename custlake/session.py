@@ -92,8 +92,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds files of its own, sub-folders aside."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath)) and any(s.isFile() for s in fs.listStatus(jpath))
+
+
 __all__ = [
     "checkpoint_root",
+    "has_files",
     "list_dirs",
     "local_path",
     "make_dir",

@@ -140,3 +140,24 @@ def test_publications_are_switched_whole_and_taken_back(spark, tmp_path):
     publish.publish(spark, customers(spark, ["Eva"], RUNS[1]), root)
     publish.roll_back(spark, root)
     assert shown() == ["Ana"]
+
+
+def test_a_half_written_dataset_is_refused(spark, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "lake")
+    ids = spark.createDataFrame([(k, "a", None, None, 1.0, "BRL", None, None, *run) for k, run in enumerate(
+        [(r.ingestion_date, r.run_id) for r in RUNS])],
+        "order_id long, customer_id string, order_ts string, status string, total double, currency string, "
+        "payment_method string, sales_channel string, ingestion_date string, run_id string")
+    ids.write.parquet(f"{tables}/sales_orders.parquet")
+    second = tmp_path / "lake" / lake.dataset_key("sales_orders", RUNS[1])
+    landed = lake.land_runs(spark, tables, root, ["sales_orders"])
+    assert next(landed) == RUNS[0]
+    second.mkdir(parents=True)
+    (second / "part-0.parquet").touch()
+    with pytest.raises(lake.RunExistsError, match="stopped"):
+        next(landed)
+    (second / "part-0.parquet").unlink()
+    assert list(lake.land_runs(spark, tables, root, ["sales_orders"])) == [RUNS[1]]
+    manifests = lake.read_manifests(spark, root).selectExpr("run_id", "datasets[0].rows").collect()
+    assert sorted(manifests) == [(r.run_id, 1) for r in RUNS]
+    assert {r.state for r in lake.audit_manifests(spark, root).collect()} == {"intact"}

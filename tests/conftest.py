@@ -61,9 +61,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.13g}")
     if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
+        return float(f"{float(v):.13g}")
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, date):

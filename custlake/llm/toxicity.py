@@ -19,10 +19,13 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlake.llm.common import sample_values, small_batches
+from custlake.llm.class_lm import commonest
+from custlake.llm.common import small_batches
 from custlake.session import stored
 
 # Character classes of the language model: no letter, a-z, accented Latin letters, other letters.
@@ -32,6 +35,9 @@ CLASSES = len(ALPHABET) + 2
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e"}
 APART = re.compile(r"(?<!\w)[^\W_](?:[ .*_-][^\W_](?![^\W_])){2,}")
+# Part of every such run, and quicker to look for.
+APART_WITHIN = re.compile(r"[ .*_-][^\W_][ .*_-][^\W_](?![^\W_])")
+AROUND = ".,;:?()[]{}\"'“”«»"
 ODD = re.compile(r"(.)\1\1")
 NUMBER = re.compile(r"[-+$€]?\d+(?:[.,:/-]\d+)*[%€$+!]?")
 SEPARATOR = re.compile(r"[^\w@$!|+€]|_")
@@ -75,11 +81,13 @@ def count_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
 def count_words(texts: DataFrame, most: int, longest: int) -> dict[str, int]:
     """In how many rows each word is, for the ``most`` frequent ones in three rows or more."""
     words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    return dict(
+    counts = stored(
         texts.select(F.explode(words).alias("word"))
         .where(F.length("word").between(1, longest))
-        .groupBy("word").agg(F.count("*").alias("n")).where("n >= 3")
-        .orderBy(F.desc("n"), "word").limit(most).collect())
+        .groupBy("word").agg(F.count("*").alias("n")).where("n >= 3"), "words")
+    # Only words that may be among the most frequent are sorted.
+    least = commonest(counts, most)
+    return dict(counts.where(F.col("n") >= least).collect())
 
 
 def _way(last: tuple | None) -> list:
@@ -107,7 +115,7 @@ class Restorer:
 
         Numbers give nothing.  Words that signs join come back with spaces between them.
         """
-        word = written.lower().strip(".,;:?()[]{}\"'“”«»")
+        word = written.lower().strip(AROUND)
         if word.isalpha() and not ODD.search(word):
             return word
         if NUMBER.fullmatch(word):
@@ -116,6 +124,8 @@ class Restorer:
 
     def plain_words(self, written: str) -> list[str]:
         """All plain words that a written one may hold."""
+        if written.isalpha() and not ODD.search(written):
+            return [written.lower()]
         found = self.word(written).split()
         if JOINT.search(written):
             found += [word for part in JOINT.split(written) for word in self.word(part).split()]
@@ -187,14 +197,20 @@ class Restorer:
 
     def hidden_words(self, text: str) -> Iterator[str]:
         """Plain words for runs of single letters that stand apart."""
-        for found in APART.finditer(text):
+        for found in APART.finditer(text) if APART_WITHIN.search(text) else ():
             yield from self.split(found[0].lower())
 
 
 def word_features(word: str) -> tuple[int, ...]:
-    """Hashed features of a plain word: itself and how it begins."""
-    parts = [f"{word}$", *(word[:n] for n in (4, 5, 6) if len(word) >= n)] if len(word) > 2 else []
-    return tuple(zlib.crc32(x.encode()) % BUCKETS for x in parts)
+    """Hashed features of a plain word: itself and how it begins, by 4, 5 and 6 letters."""
+    if len(word) < 3:
+        return ()
+    code = zlib.crc32(word[:4].encode())
+    found = [code] if len(word) > 3 else []
+    for letter in word[4:6]:
+        code = zlib.crc32(letter.encode(), code)
+        found.append(code)
+    return tuple([x % BUCKETS for x in (*found, zlib.crc32(f"{word[6:]}$".encode(), code))])
 
 
 class Features(dict):
@@ -205,7 +221,9 @@ class Features(dict):
         self.restorer, self.kept = restorer, kept
 
     def __missing__(self, written: str) -> tuple[int, ...]:
-        found = tuple(chain.from_iterable(map(word_features, self.restorer.plain_words(written))))
+        words = self.restorer.plain_words(written)
+        found = word_features(words[0]) if len(words) == 1 else tuple(
+            chain.from_iterable(map(word_features, words)))
         if self.kept is not None:
             found = tuple(x for x in found if x in self.kept)
         if len(self) >= 500_000:
@@ -216,7 +234,7 @@ class Features(dict):
 
     def of(self, text: str) -> set[int]:
         """The features of a whole text."""
-        words = set(text.split())
+        words = {word.strip(AROUND) for word in text.lower().split()}
         words.update(self.restorer.hidden_words(text))
         return set(chain.from_iterable(map(self.__getitem__, words)))
 
@@ -231,30 +249,59 @@ class Model:
     bias: float
 
 
+def _packed(features: set[int]) -> bytes:
+    """Features as the compressed gaps between them, a third of their size as numbers."""
+    return zlib.compress(np.diff(np.sort(np.fromiter(features, np.int32)), prepend=0).astype("<i4").tobytes(), 1)
+
+
+def _unpacked(features: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(features), "<i4"))
+
+
+def labelled_features(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> DataFrame:
+    """The packed ``features`` and the ``label`` of every labelled text, equal texts once for each label.
+
+    ``docs`` has key and text, ``labels`` has key and label.
+    """
+    docs = docs.where("key is not null").withColumn("text", F.coalesce("text", F.lit("")))
+    docs = docs.withColumn("mark", F.xxhash64("text"))
+    chosen = docs.select("key", "mark").join(labels, "key").groupBy("mark", "label").agg(F.min("key").alias("key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Features(restorer)
+        for batch in batches:
+            found = pa.array([_packed(known.of(x)) for x in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["mark"], found], ["key", "mark", "features"])
+
+    # Features are joined with the labels, and not texts, as they are much smaller.
+    kind = docs.schema["key"].dataType.simpleString()
+    found = docs.select("key", "mark", "text").mapInArrow(run, f"key {kind}, mark long, features binary")
+    return found.join(chosen, ["key", "mark"]).select("label", "features")
+
+
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-        label: str = "toxic", sample_rows: int = 8000, features: int = 500,
+        label: str = "toxic", features: int = 500,
         known_words: int = 50_000, longest_word: int = 40) -> Model:
-    """Count letters over all ``docs`` and learn words and weights from a sample of ``labels``.
+    """Count letters and words over all ``docs`` and learn weights from all that ``labels`` name.
 
-    About ``sample_rows`` labels, chosen by a hash of ``key``, give the weights of the
-    ``features`` features most tied to the label.  Only then are their texts looked up,
-    equal ones once.  Null keys and labels are left out.  Without texts of both labels, the
+    The ``features`` features most tied to the label get weights.  Equal texts count
+    once.  Null keys and labels are left out.  Without texts of both labels, the
     score is the same for every text.  Where words run together, the ``known_words`` most
     frequent ones of at most ``longest_word`` letters are told apart.
     """
     letters = count_letters(docs, text)
-    chosen = sample_values(labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(key).alias("key"), F.col(label).cast("int").alias("label")), sample_rows, "key", seed=7)
-    # The sample's size is bounded, so it goes to the texts and not they to it.
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-    rows = stored(rows.select("text", "label").distinct(), "labelled")
-    words = count_words(rows, known_words, longest_word)
+    words = count_words(docs.select(F.col(text).alias("text")), known_words, longest_word)
+    labels = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
+    rows = stored(labelled_features(
+        docs.select(F.col(key).alias("key"), F.col(text).alias("text")), labels, Restorer(letters, words)), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = Features(Restorer(letters, words)), np.zeros((2, BUCKETS + 1), np.int64)
+        total = np.zeros((2, BUCKETS + 1), np.int64)
         for batch in batches:
-            for x, y in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                total[y, [BUCKETS, *known.of(x or "")]] += 1
+            for x, y in zip(batch["features"].to_pylist(), batch["label"].to_pylist()):
+                total[y, _unpacked(x)] += 1
+                total[y, BUCKETS] += 1
         seen = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(seen), *(pa.array(t[seen]) for t in total)], ["feature", "clean", "toxic"])
@@ -268,39 +315,31 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     if not clean or not toxic:
         return Model(letters, words, {}, bias)
     tied = F.col("toxic") * F.log((F.col("toxic") / toxic) / ((F.col("clean") + 0.5) / clean))
-    chosen = [r.feature for r in counts.where(f"feature < {BUCKETS}")
-              .orderBy(tied.desc(), "feature").limit(features).collect()]
+    chosen = np.array(sorted(r.feature for r in counts.where(f"feature < {BUCKETS}")
+                             .orderBy(tied.desc(), "feature").limit(features).collect()), np.int64)
     counts.unpersist()
-    at = {f: k for k, f in enumerate(chosen)}
+    if not len(chosen):
+        return Model(letters, words, {}, bias)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Features(Restorer(letters, words), set(at))
         for batch in batches:
-            found = [sorted(at[f] for f in known.of(x or "")) for x in batch["text"].to_pylist()]
+            found = [np.flatnonzero(np.isin(chosen, _unpacked(x), assume_unique=True))
+                     for x in batch["features"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["label"], pa.array(found, pa.list_(pa.int32()))], ["label", "found"])
 
-    marked = rows.mapInArrow(mark, "label int, found array<int>").toPandas()
-    x = np.zeros((len(marked), len(chosen)), np.float32)
-    for k, found in enumerate(marked["found"]):
-        x[k, found] = 1
-    weights, bias = _logistic(x, marked["label"].to_numpy(float))
-    return Model(letters, words, dict(zip(chosen, weights.tolist())), bias)
-
-
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4,
-              steps: int = 600) -> tuple[np.ndarray, float]:
-    """Weights and bias by accelerated gradient descent."""
-    weights, bias = np.zeros(x.shape[1]), 0.0
-    before, rate = (weights, bias), 4 / (1 + (x.sum(axis=1) ** 2).mean() / max(x.sum(axis=1).mean(), 1))
-    for step in range(steps):
-        pull = step / (step + 3)
-        w, b = weights + pull * (weights - before[0]), bias + pull * (bias - before[1])
-        error = 1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30))) - y
-        before = (weights, bias)
-        weights = w - rate * (error @ x / len(y) + penalty * w)
-        bias = b - rate * float(error.mean())
-    return weights, bias
+    weights, bias = _logistic(rows.mapInArrow(mark, "label int, found array<int>"), len(chosen))
+    return Model(letters, words, dict(zip(chosen.tolist(), weights)), bias)
+
+
+def _logistic(rows: DataFrame, size: int) -> tuple[list[float], float]:
+    """Weights and bias of a logistic regression of ``label`` on which of ``size`` features are ``found``."""
+    vector = F.udf(lambda found: Vectors.sparse(size, found, [1.0] * len(found)), VectorUDT())
+    # Rows that say the same are learned from as one with their weight.
+    rows = rows.groupBy("label", "found").agg(F.count("*").cast("double").alias("weight"))
+    learned = LogisticRegression(regParam=1e-4, standardization=False, weightCol="weight").fit(
+        rows.select("label", "weight", vector("found").alias("features")))
+    return learned.coefficients.toArray().tolist(), learned.intercept
 
 
 def _scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:

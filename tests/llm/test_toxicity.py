@@ -93,3 +93,24 @@ def test_one_label_or_no_rows(spark):
     assert len({r.score for r in toxicity.score(docs, same).collect()}) == 1
     none = toxicity.fit(docs.limit(0), docs.limit(0))
     assert toxicity.score(docs.limit(0), none).count() == 0
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    # A made-up insult that three of 12,000 texts hold, each in its own company.
+    texts = [f"{PLAIN[k % 14]} {PLAIN[k % 11]} w{k}" for k in range(12_000)]
+    for k in (5, 6005, 11_005):
+        texts[k] += " nitwit"
+    docs = documents(spark, texts).withColumn("toxic", F.col("text").contains("nitwit").cast("int"))
+    learned = toxicity.fit(docs, docs)
+    assert set(toxicity.word_features("nitwit")) <= set(learned.weights)
+    assert learned.words["nitwit"] == 3
+
+
+def test_equal_texts_count_once(spark):
+    docs = rows(spark, 60, 5)
+    copies = documents(spark, ["the heron waits"] * 50, 900).withColumn("toxic", F.lit(1))
+    learned = toxicity.labelled_features(
+        docs.drop("toxic").unionByName(copies.drop("toxic")).selectExpr("doc_id as key", "text"),
+        docs.unionByName(copies).selectExpr("doc_id as key", "toxic as label"),
+        toxicity.Restorer(toxicity.count_letters(docs)))
+    assert learned.count() == 61

@@ -106,6 +106,12 @@ def test_every_labelled_text_is_learned_from(spark):
     assert learned.words["nitwit"] == 3
 
 
+def test_words_are_counted_in_texts_without_a_label(spark):
+    docs = rows(spark, 30, 4)
+    more = documents(spark, ["lantern", "Lantern lantern", "a lantern", None], 900)
+    assert toxicity.fit(docs.drop("toxic").unionByName(more), docs).words["lantern"] == 3
+
+
 def test_equal_texts_count_once(spark):
     docs = rows(spark, 60, 5)
     copies = documents(spark, ["the heron waits"] * 50, 900).withColumn("toxic", F.lit(1))

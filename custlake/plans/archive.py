@@ -1,8 +1,8 @@
 """A raw archive that stores a row once, however many full copies hold it.
 
 For each table the archive has batches of two tables: ``contents``, the rows without
-their run columns under an id made from all they hold, and ``members``, how often each
-run holds each id.  An entry in the table's log makes a finished batch part of the
+their run columns under an id made from all they hold, and ``members``, which ids each run
+holds, with a number of copies.  An entry in the table's log makes a finished batch part of the
 archive, so what a stopped job leaves behind is never read.  One archiver at a time
 is assumed.
 """
@@ -28,19 +28,32 @@ class RestoreError(RuntimeError):
 
 def content_id(columns: list[str]) -> F.Column:
     """A SHA-256 over all values by name; null columns don't count, so later columns change nothing."""
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(columns)])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(columns)])), 256))
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    """Write rows with their ids as text; zstd then makes these as small as the bytes they stand for."""
+    rows.withColumn(ID, F.lower(F.hex(ID))).write.option("compression", "zstd").parquet(path)
 
 
 def _batches(spark: SparkSession, archive: str, table: str, part: str) -> DataFrame | None:
     """One of the two tables over all finished batches."""
     folders = [f"{archive}/{table}/{b}/{part}" for b in list_dirs(spark, f"{archive}/{table}/_log")]
-    return spark.read.option("mergeSchema", "true").parquet(*folders) if folders else None
+    if not folders:
+        return None
+    # As bytes, ids take half the room in every shuffle.
+    return spark.read.option("mergeSchema", "true").parquet(*folders).withColumn(ID, F.unhex(ID))
 
 
 def _same_run(a: DataFrame, b: DataFrame) -> F.Column:
     return reduce(F.Column.__and__, [a[c].eqNullSafe(b[c]) for c in RUN_COLUMNS])
 
 
+def members_of(marked: DataFrame) -> DataFrame:
+    """Which run holds which id, each row on its own, as counting repeats would move every id between tasks."""
+    return marked.select(*RUN_COLUMNS, ID, F.lit(1).cast("long").alias(COPIES))
+
+
 def archive_runs(rows: DataFrame, archive: str, table: str) -> int:
     """Add the runs of ``rows`` that the archive lacks; returns how many those were.
 
@@ -62,15 +75,12 @@ def archive_runs(rows: DataFrame, archive: str, table: str) -> int:
     columns = [c for c in rows.columns if c not in RUN_COLUMNS]
     marked = rows.where(wanted).withColumn(ID, content_id(columns))
     batch = f"batch-{uuid.uuid4().hex[:12]}"
-    # Copies are counted for each part of the input, so that no count, and no list of
-    # copies made from it later, grows beyond what one task has read.
-    marked.groupBy(*RUN_COLUMNS, ID, F.spark_partition_id().alias("part")).agg(
-        F.count(F.lit(1)).alias(COPIES)).drop("part").write.parquet(f"{archive}/{table}/{batch}/members")
+    _write(members_of(marked), f"{archive}/{table}/{batch}/members")
     # Repeated rows are dropped before the shuffle, whose partitioning the join then shares.
     new = marked.drop(*RUN_COLUMNS).dropDuplicates([ID])
     if known is not None:
         new = new.join(known.select(ID), ID, "left_anti")
-    new.write.parquet(f"{archive}/{table}/{batch}/contents")
+    _write(new, f"{archive}/{table}/{batch}/contents")
     make_dir(spark, f"{archive}/{table}/_log/{batch}")
     return len(missing)
 

@@ -48,6 +48,14 @@ def test_archive_ignores_what_a_stopped_job_left(spark):
     assert archive.restore(spark, path, "t").count() == 1
 
 
+def test_archive_moves_ids_as_bytes_and_members_not_at_all(spark):
+    rows = spark.createDataFrame([(1, *FIRST), (1, *FIRST)], f"id int, {RUNS}").withColumn(
+        archive.ID, archive.content_id(["id"]))
+    members = archive.members_of(rows)
+    assert "Exchange" not in members._jdf.queryExecution().executedPlan().toString()
+    assert [len(r[archive.ID]) for r in members.collect()] == [32, 32]
+
+
 @pytest.mark.parametrize("change", [lambda df: df.limit(1), lambda df: df.withColumn("id", F.lit(7))])
 def test_restored_rows_that_differ_are_reported(spark, change):
     rows = spark.createDataFrame([(1, *FIRST), (2, *FIRST)], f"id int, {RUNS}")

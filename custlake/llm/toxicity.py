@@ -225,7 +225,7 @@ class Features(dict):
         found = word_features(words[0]) if len(words) == 1 else tuple(
             chain.from_iterable(map(word_features, words)))
         if self.kept is not None:
-            found = tuple(x for x in found if x in self.kept)
+            found = tuple(self.kept.intersection(found))
         if len(self) >= 500_000:
             self.clear()
         if len(written) <= LONGEST_WORD:
@@ -236,7 +236,7 @@ class Features(dict):
         """The features of a whole text."""
         words = {word.strip(AROUND) for word in text.lower().split()}
         words.update(self.restorer.hidden_words(text))
-        return set(chain.from_iterable(map(self.__getitem__, words)))
+        return set().union(*map(self.__getitem__, words))
 
 
 @dataclass

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlake.llm.class_lm import commonest
@@ -258,6 +258,22 @@ def _unpacked(features: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zlib.decompress(features), "<i4"))
 
 
+def marked_keys(keys: DataFrame) -> tuple[Column, np.ndarray]:
+    """A bit for each of ``key``'s hashes, at least 16 times as many bits as keys.
+
+    Returns the place of a row's bit as a column, and the bits.  Few other keys share a set bit.
+    """
+    size = 1 << max(15, (16 * keys.count()).bit_length())
+    place = F.pmod(F.xxhash64("key"), F.lit(size))
+    parts = (keys.select((place + 1).alias("at"))
+             .select(F.bitmap_bucket_number("at").alias("part"), F.bitmap_bit_position("at").alias("at"))
+             .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")))
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for part, found in parts.collect():
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+    return place, bits.ravel()
+
+
 def labelled_features(docs: DataFrame, labels: DataFrame, restorer: Restorer) -> DataFrame:
     """The packed ``features`` and the ``label`` of every labelled text, equal texts once for each label.
 
@@ -265,18 +281,26 @@ def labelled_features(docs: DataFrame, labels: DataFrame, restorer: Restorer) ->
     """
     docs = docs.where("key is not null").withColumn("text", F.coalesce("text", F.lit("")))
     docs = docs.withColumn("mark", F.xxhash64("text"))
-    chosen = docs.select("key", "mark").join(labels, "key").groupBy("mark", "label").agg(F.min("key").alias("key"))
+    chosen = stored(
+        docs.select("key", "mark").join(labels, "key").groupBy("mark", "label").agg(F.min("key").alias("key")),
+        "chosen")
+    # Only texts that may be chosen are read for features; the join leaves out the few others.
+    place, bits = marked_keys(chosen)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Features(restorer)
         for batch in batches:
+            at = batch["place"].to_numpy()
+            batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool)))
             found = pa.array([_packed(known.of(x)) for x in batch["text"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["key"], batch["mark"], found], ["key", "mark", "features"])
 
-    # Features are joined with the labels, and not texts, as they are much smaller.
+    # Features are joined with the labels, and not texts, as they are much smaller.  The labels may
+    # outgrow a task's memory, so the join sorts both sides.
     kind = docs.schema["key"].dataType.simpleString()
-    found = docs.select("key", "mark", "text").mapInArrow(run, f"key {kind}, mark long, features binary")
-    return found.join(chosen, ["key", "mark"]).select("label", "features")
+    found = docs.select("key", "mark", "text", place.alias("place")).mapInArrow(
+        run, f"key {kind}, mark long, features binary")
+    return found.join(chosen.hint("merge"), ["key", "mark"]).select("label", "features")
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",

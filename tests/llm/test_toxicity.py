@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from llm_rows import documents
 from pyspark.sql import functions as F
@@ -120,3 +121,24 @@ def test_equal_texts_count_once(spark):
         docs.unionByName(copies).selectExpr("doc_id as key", "toxic as label"),
         toxicity.Restorer(toxicity.count_letters(docs)))
     assert learned.count() == 61
+
+
+def test_only_labelled_texts_are_read_for_features(spark):
+    class Reader(toxicity.Restorer):
+        def plain_words(self, written):
+            assert written != "unlabelled"
+            return super().plain_words(written)
+
+    docs = rows(spark, 60, 6)
+    more = documents(spark, ["unlabelled"] * 20, 900)
+    found = toxicity.labelled_features(
+        docs.drop("toxic").unionByName(more).selectExpr("doc_id as key", "text"),
+        docs.selectExpr("doc_id as key", "toxic as label"), Reader(toxicity.count_letters(docs)))
+    assert found.count() == 60
+
+
+def test_marked_keys_are_all_found(spark):
+    place, bits = toxicity.marked_keys(spark.range(0, 9000, 3).withColumnRenamed("id", "key"))
+    at = np.array(spark.range(9000).withColumnRenamed("id", "key").orderBy("key").select(place).toArrow()[0])
+    found = (bits[at >> 3] >> (at & 7) & 1).astype(bool)
+    assert found[::3].all() and found.mean() < 0.4

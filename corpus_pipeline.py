@@ -20,9 +20,8 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that a model learned from the labelled ones calls toxic."""
-    model = queries.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, model)
+    """Leave out documents that a model learned from all labelled ones calls toxic."""
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, read_table(spark, sf_dir, "labels")))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

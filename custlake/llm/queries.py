@@ -61,11 +61,6 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
-    """A model learned from the labelled documents that are not held out."""
-    return toxicity.fit(docs, labels.where(~held_out("doc_id")))
-
-
 def held_out(key: str) -> Column:
     """Whether a document is in the fifth that no model learns from."""
     return F.crc32(F.col(key).cast("string")) % 5 == 0
@@ -74,7 +69,7 @@ def held_out(key: str) -> Column:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score, with whether its label was held out."""
     docs = read_table(spark, tables_dir, "documents")
-    model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out("doc_id")))
     return toxicity.score(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

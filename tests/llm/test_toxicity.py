@@ -88,6 +88,15 @@ def test_toxic_rows_go_whatever_their_ids(spark, tmp_path):
     assert sorted(r.text for r in odd) == [clean, f"{clean} again"]
 
 
+def test_corpus_learns_from_every_labelled_document(spark, tmp_path):
+    # A made-up insult that only documents of one fifth hold, by the hash of their ids.
+    docs = rows(spark, 300, 7).withColumn("toxic", F.expr("int(crc32(string(doc_id)) % 5 = 0)"))
+    docs = docs.withColumn("text", F.expr(f"if(toxic = 1, 'nitwit ', '') || '{' '.join(PLAIN)} ' || doc_id"))
+    docs.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs.drop("toxic"), str(tmp_path))
+    assert kept.where("text like 'nitwit%'").count() == 0 < kept.count()
+
+
 def test_one_label_or_no_rows(spark):
     docs = rows(spark, 9, 3)
     same = toxicity.fit(docs, docs.where("toxic = 0"))

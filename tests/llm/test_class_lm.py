@@ -52,7 +52,9 @@ def test_probabilities_add_up_to_one(spark, common):
     model = fit(documents(spark, learned), classes=3, clustered=5, common=common)
     assert np.allclose((10 ** model.transitions).sum(axis=1), 1)
     in_class = np.bincount(model.classes, model.counts, 4)
-    in_class[3] += sum(r.n for r in model.rest.collect()) + model.unseen
+    for row in model.rest.collect():
+        in_class[row["class"]] += row.n
+    in_class[3] += model.unseen
     assert np.allclose(in_class, 10 ** model.sizes)
 
     counts = Counter(w for t in learned for w in words(t))
@@ -68,7 +70,8 @@ def test_probabilities_add_up_to_one(spark, common):
 def class_of(model, word):
     hashes = class_lm.word_hashes([word or b""])[0]
     at, found = class_lm.Lookup(model.words)(hashes[:1])
-    return model.classes[at[0]] if found[0] else len(model.sizes) - 1
+    rest = {r.word: r["class"] for r in model.rest.collect()}
+    return model.classes[at[0]] if found[0] else rest.get(int(hashes[0]), len(model.sizes) - 1)
 
 
 def test_classes_foretell_new_sentences(spark):
@@ -78,6 +81,32 @@ def test_classes_foretell_new_sentences(spark):
     assert all(r.score > r.base_score + 2 for r in got)
 
 
+@pytest.mark.parametrize("common", [1 << 20, 2])
+def test_rare_words_have_classes_of_their_own(spark, common):
+    # Of the places only lake and sea are frequent; the others join them by what stands before them.
+    learned = [*sentences(200, 1), *["north lake south sea"] * 200]
+    model = fit(documents(spark, learned), classes=5, clustered=5, common=common)
+    found = {side: {class_of(model, place) for place in map(str.encode, places)} for side, places in PLACES.items()}
+    assert all(len(classes) == 1 for classes in found.values()) and found["north"] != found["south"]
+    got = score(documents(spark, list(sentences(50, 2))), model).collect()
+    assert all(r.score > r.base_score + 2 for r in got)
+
+
+def test_class_pairs_of_all_words(spark):
+    texts = [*sentences(30, 3), "", "once only words here", "lake lake once"]
+    hashes = {w: int(class_lm.word_hashes([w or b""])[0][0]) for t in texts for w in words(t)}
+    classes = {w: i % 3 for i, w in enumerate(hashes)}
+    near = sorted((hashes[w], classes[w]) for w in (None, b"north", b"lake"))
+    rest = spark.createDataFrame(
+        [(h, 1, classes[w]) for w, h in hashes.items() if (h, classes[w]) not in near], "word long, n long, class long")
+    expected = np.zeros((3, 3))
+    for text in texts:
+        for before, after in zip([None, *words(text)], words(text)):
+            expected[classes[before], classes[after]] += 1
+    got = class_lm.all_pairs(documents(spark, texts), *map(np.array, zip(*near)), rest, 3)
+    assert np.array_equal(got, expected)
+
+
 def test_exchange_finds_the_likeliest_class():
     rng = np.random.default_rng(2)
     size, count = 12, 4

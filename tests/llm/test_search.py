@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from custlake.llm.common import sample_values
 from custlake.llm.nearest import build_index, nearest
-from custlake.llm.top_products import top_products
+from custlake.llm.top_products import SortedLists, top_products
 
 ODD = [None, [0.0] * 24, [float("nan")] * 24, [None] * 24, [float("inf")] * 24]
 
@@ -42,6 +43,30 @@ def test_top_products_are_exact(spark, block_rows):
         assert best == [(n + 1, k, -s) for n, (s, k) in enumerate(want)]
 
 
+def test_bounds_hold_however_far_the_lists_are_read():
+    rng = np.random.default_rng(5)
+    points, queries = rng.integers(-4, 5, (90, 7)).astype(float), rng.integers(-4, 5, (30, 7)).astype(float)
+    queries[0], points[:20] = 0, points[0]
+    lists, scores = SortedLists(points), queries @ points.T
+    for end in (1, 40, 89, 90):
+        lowest, highest = lists.bounds(queries, end)
+        assert (lowest <= scores).all() and (scores <= highest).all()
+    assert (lowest == highest).all()
+    own = rng.random(scores.shape) < 0.1
+    fifth = np.sort(np.where(own, -np.inf, scores))[:, -5, None]
+    marks = lists.best(queries, own, 5)
+    assert not (marks & own).any() and marks[(scores >= fifth) & ~own].all()
+
+
+def test_rows_that_share_a_key_are_not_found_for_it(spark):
+    rows = spark.createDataFrame([(k // 3, [float(k % 5), 1.0]) for k in range(24)] + [(None, [9.0, 9.0])],
+                                 "vec_id long, embedding array<double>")
+    for r in top_products(rows, rows, k=30).groupBy("query_id").agg(
+            F.count(F.lit(1)).alias("found"), F.max(F.expr("vec_id = query_id")).alias("own")).collect():
+        # Each of three equal keys asks, and their answers are ranked together.
+        assert (r.found, r.own) == (30, False)
+
+
 @pytest.mark.parametrize("cell_rows", [4096, 50])
 def test_nearest_finds_nine_in_ten(spark, cell_rows):
     points, rows = table(spark, 1500, copies=40)

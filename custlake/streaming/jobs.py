@@ -189,10 +189,9 @@ def _upsert_counts(spark: SparkSession, work: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         prev = state.read_before(spark, work, "counts", batch_id, schema)
         upd = batch.select(F.col("window.start").alias("hour"), "event_type", F.col("count").alias("events"))
-        keep = prev.join(
-            upd.select("hour", "event_type", F.lit(1).alias("u")),
-            prev.hour.eqNullSafe(upd.hour) & prev.event_type.eqNullSafe(upd.event_type), "left_anti")
-        state.write_batch(keep.unionByName(upd), work, "counts", batch_id)
+        # Counts only grow, so the higher one is the newer. A batch named twice here would also run twice.
+        counts = prev.unionByName(upd).groupBy("hour", "event_type").agg(F.max("events").alias("events"))
+        state.write_batch(counts, work, "counts", batch_id)
 
     return process, schema
 

@@ -160,6 +160,29 @@ def test_streams_take_a_run_as_one_batch_and_later_runs_once(spark, files):
         assert [total(t, job) for t in (first, both, both)] == [3, 6, 6]
 
 
+def test_event_counts_evaluate_a_batch_once_and_take_the_newest(spark):
+    work, runs = scratch_dir(spark, "counts"), spark.sparkContext.accumulator(0)
+    process, schema = streaming._upsert_counts(spark, work)
+
+    def counted(kind):
+        runs.add(1)
+        return kind
+
+    def batch(rows):
+        rows = spark.createDataFrame(rows, "hour int, type string, count long")
+        start = F.timestamp_seconds(F.col("hour") * 3600)
+        return rows.select(F.struct(start.alias("start")).alias("window"),
+                           F.udf(counted, "string")("type").alias("event_type"), "count")
+
+    process(batch([(0, "reply", 2), (0, None, 1), (1, "reply", 5)]), 0)
+    for _ in range(2):  # a batch that is repeated after a stop changes nothing
+        process(batch([(0, None, 4), (1, "reply", 6), (2, "open", 1)]), 1)
+    assert runs.value == 9
+    counts = streaming.state.read_latest(spark, work, "counts", schema).withColumn("hour", F.hour("hour"))
+    got = {(r.hour, r.event_type): r.events for r in counts.collect()}
+    assert got == {(0, "reply"): 2, (0, None): 4, (1, "reply"): 6, (2, "open"): 1}
+
+
 def test_two_lakes_keep_their_own_publication(spark):
     one, two = scratch_dir(spark, "lake"), scratch_dir(spark, "lake")
     run = snapshots.Run("2026-06-01", "20260601T000000Z")
